@@ -66,8 +66,8 @@ def flatten_line_items(billing: DataFrame) -> DataFrame:
 def rules_from_table(rules: DataFrame, max_keys: int = 10_000) -> tuple[AllocationRule, ...]:
     """Allocation rules from a rules table (``dimension, label_key, default_value``).
 
-    The rules become column expressions, so they are read to the driver like any
-    job setting. They are a configuration table of a few keys per dimension; a
+    Dimensions come in the order of their first rule. The rules become column
+    expressions, so they are read to the driver like any job setting. They are a configuration table of a few keys per dimension; a
     table over ``max_keys`` rows is refused rather than pulled in.
     """
     if rules.limit(max_keys + 1).count() > max_keys:
@@ -77,8 +77,9 @@ def rules_from_table(rules: DataFrame, max_keys: int = 10_000) -> tuple[Allocati
         .agg(
             F.sort_array(F.collect_set("label_key")).alias("keys"),
             F.min("default_value").alias("default_value"),
+            F.min("rule_id").alias("first_rule"),
         )
-        .orderBy("dimension")
+        .orderBy("first_rule", "dimension")
         .collect()
     )
     return tuple(AllocationRule(r["dimension"], tuple(r["keys"]), r["default_value"]) for r in rows)
