@@ -1,9 +1,10 @@
 """Merge landed billing files into a day-partitioned line-item table so that a
 redelivered file replaces its earlier delivery instead of adding to it.
 
-Each micro-batch keeps, per file, only its latest delivery in the batch, then
-rewrites just the affected ``usage_date`` partitions: their current rows minus
-every row of the batch's files, plus the batch's good lines. The new partition
+A delivery is the lines sharing a file name and arrival time. Each micro-batch
+finds, per file it carries, the latest delivery among the stored rows and the
+batch, then rewrites just the affected ``usage_date`` partitions: their rows of
+other files, plus the good lines of each file's latest delivery. The new partition
 contents are checkpointed to reliable storage before the overwrite, so the
 job never overwrites a partition it is still reading. Replacing by file name is
 idempotent, so a replayed batch gives the same table.
@@ -16,56 +17,66 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.sources.landing import bad_lines, good_lines, latest_deliveries, parse_landing_lines
+from costlens.sources.landing import bad_lines, parse_landing_lines
 from costlens.sources.schema import BILLING_FIELDS, LANDING_SCHEMA
 from costlens.streaming.refresh import MAX_TOUCHED_DAYS, _exists
 
 MERGED_COLUMNS = ["file_name", "line_no", "line_id", *BILLING_FIELDS, "usage_date"]
+# Stored rows also keep their delivery's arrival time.
+STORED_COLUMNS = ["file_name", "line_no", "line_id", "arrived_at", *BILLING_FIELDS, "usage_date"]
 
 
 def _merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    kept = latest_deliveries(lines)
-    parsed = parse_landing_lines(kept).persist()
+    parsed = parse_landing_lines(lines).persist()
     try:
         bad_lines(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id:09d}"))
-        good = parsed.where(F.col("line_status") == "good").select(*MERGED_COLUMNS)
-        files = kept.select("file_name").distinct()
-        if _exists(spark, table):
-            current = read_merged(spark, table)
-            old_days = current.join(files, "file_name", "left_semi").select("usage_date")
-        else:
-            current = None
-            old_days = None
-        days_df = good.select("usage_date")
-        if old_days is not None:
-            days_df = days_df.unionByName(old_days)
+        good = parsed.where(F.col("line_status") == "good").select(*STORED_COLUMNS)
+        files = lines.select("file_name").distinct()
+        arrivals = lines.select("file_name", "arrived_at")
+        current = _stored(spark, table) if _exists(spark, table) else None
+        candidates = good
+        if current is not None:
+            previous = current.join(files, "file_name", "left_semi")
+            candidates = previous.unionByName(good)
+            arrivals = arrivals.unionByName(previous.select("file_name", "arrived_at"))
+        # The latest delivery of each file, judged on all its lines (a delivery
+        # of only bad lines still replaces the file's earlier rows).
+        latest = arrivals.groupBy("file_name").agg(F.max("arrived_at").alias("_latest"))
+        replacement = (
+            candidates.join(latest, "file_name")
+            .where(F.col("arrived_at") == F.col("_latest"))
+            .drop("_latest")
+        )
+        days_df = candidates.select("usage_date")
         touched = [r[0] for r in days_df.distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
         if len(touched) > MAX_TOUCHED_DAYS:
             raise ValueError(f"a batch touched over {MAX_TOUCHED_DAYS} usage days")
         if not touched:
             return
-        merged = good
+        merged = replacement
         if current is not None:
             days = [d for d in touched if d is not None]
             cond = F.col("usage_date").isin(days) if days else F.lit(False)
             if None in touched:
                 cond = cond | F.col("usage_date").isNull()
-            keep = current.where(cond).join(files, "file_name", "left_anti")
-            merged = keep.unionByName(good)
+            others = current.where(cond).join(files, "file_name", "left_anti")
+            merged = others.unionByName(replacement)
         # Cut the lineage to the partitions about to be replaced.
         merged = merged.checkpoint(eager=True)
         written = {r[0] for r in merged.select("usage_date").distinct().collect()}
         emptied = [d for d in touched if d not in written]
         if emptied:
-            # A day whose rows all came from replaced files would get no new
+            # A day whose rows all came from replaced deliveries gets no new
             # rows, and a dynamic overwrite leaves such a partition as it was:
             # write one marker row (no line_id) to replace it; readers skip it.
             markers = spark.createDataFrame([(d,) for d in emptied], "usage_date date")
-            for c in MERGED_COLUMNS[:-1]:
-                markers = markers.withColumn(c, F.lit(None).cast(merged.schema[c].dataType))
-            merged = merged.unionByName(markers.select(*MERGED_COLUMNS))
+            for c in STORED_COLUMNS:
+                if c != "usage_date":
+                    markers = markers.withColumn(c, F.lit(None).cast(merged.schema[c].dataType))
+            merged = merged.unionByName(markers.select(*STORED_COLUMNS))
         (
-            merged.write.mode("overwrite")
+            merged.repartition("usage_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("usage_date")
             .parquet(table)
@@ -74,6 +85,10 @@ def _merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: st
         parsed.unpersist()
 
 
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).where(F.col("line_id").isNotNull()).select(*STORED_COLUMNS)
+
+
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged line-item table (without the markers of emptied days)."""
     return spark.read.parquet(table).where(F.col("line_id").isNotNull()).select(*MERGED_COLUMNS)
