@@ -8,6 +8,7 @@ from costlens.functions.money import (
     round_money,
     to_double,
     round_half_up,
+    round_div,
 )
 from costlens.functions.dates import utc_date, month_start, week_start, utc_iso_text
 from costlens.functions.billing import credit_total, first_label_value, matching_label_values
@@ -21,6 +22,7 @@ __all__ = [
     "round_money",
     "to_double",
     "round_half_up",
+    "round_div",
     "utc_date",
     "month_start",
     "week_start",

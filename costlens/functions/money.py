@@ -39,3 +39,31 @@ def round_money(c: Column, places: int = 4) -> Column:
 def to_double(c: Column) -> Column:
     """Publish a decimal measure as double."""
     return c.cast("double")
+
+
+def _unscaled(c: Column) -> Column:
+    # A decimal of up to six places as an integer count of 10**-6 units.
+    return (c.cast("decimal(38,6)") * F.lit(10**6)).cast("decimal(38,0)")
+
+
+def round_div(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded to ``places`` decimals, halves away from zero,
+    exactly; NULL when either is NULL or ``den`` is 0.
+
+    Spark divides two wide decimals at only six decimal places, and rounding
+    that result again could move a value that lies just below a tie. Here the
+    quotient is taken on integers: ``floor((2|n|·10^p + |d|) / 2|d|)``, with the
+    floor corrected against the remainder, then given its sign and scale.
+    Inputs may carry up to six decimals.
+    """
+    n = _unscaled(num)
+    d = _unscaled(den)
+    scale = F.lit(10**places).cast("decimal(38,0)")
+    x = F.abs(n) * F.lit(2).cast("decimal(38,0)") * scale + F.abs(d)
+    y = F.abs(d) * F.lit(2).cast("decimal(38,0)")
+    c = F.floor(x / y).cast("decimal(38,0)")
+    c = F.when(c * y > x, c - F.lit(1)).otherwise(c).cast("decimal(38,0)")
+    signed = F.when((n < 0) != (d < 0), -c).otherwise(c)
+    unit = F.lit(f"1e-{places}").cast(f"decimal({max(places, 1)},{places})") if places > 0 else F.lit(1)
+    value = signed.cast(f"decimal({37 - places},0)") * unit
+    return F.when(d != 0, value.cast(f"decimal(38,{places})"))

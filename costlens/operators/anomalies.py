@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.functions.money import AMOUNT4, to_double
+from costlens.functions.money import AMOUNT4, round_div, to_double
 
 SERIES = ("project_id", "service_description")
 # Order of rows within a series: a rename or a second currency gives two rows
@@ -54,19 +54,18 @@ def series_window(order: Sequence[str] = SERIES_ORDER) -> Window:
     return Window.partitionBy(*SERIES).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
-def trailing_mean(daily: DataFrame, rows: int = 7, order: Sequence[str] = SERIES_ORDER) -> Column:
-    """Unrounded mean net cost of the up to ``rows`` preceding rows of the series.
-
-    NULL net costs are skipped; NULL when there is none.
-    """
+def trailing_sum_count(daily: DataFrame, rows: int = 7, order: Sequence[str] = SERIES_ORDER) -> tuple[Column, Column]:
+    """Sum and count of the non-NULL net costs of the up to ``rows`` preceding
+    rows of the series; their quotient is the exact, unrounded mean."""
     w = series_window([c for c in order if c in daily.columns]).rowsBetween(-rows, -1)
-    return F.avg(F.col("net_cost").cast(AMOUNT4)).over(w)
+    net = F.col("net_cost").cast(AMOUNT4)
+    return F.sum(net).over(w), F.count(net).over(w)
 
 
 def percentage_increase(diff: Column, baseline: Column) -> Column:
     """Rounded difference over rounded baseline times 100, to 2 places; NULL for
     a zero or NULL baseline."""
-    return F.round(F.try_divide(diff * 100, F.when(baseline != 0, baseline)), 2)
+    return round_div(diff * 100, baseline, 2)
 
 
 def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> Column:
@@ -85,11 +84,15 @@ def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amoun
     return F.coalesce(cond, F.lit(False))
 
 
-def score_columns(mean: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
-    """Baseline, difference, percentage and flag from an unrounded mean column."""
+def score_columns(total: Column, count: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
+    """Baseline, difference, percentage and flag from the sum and count of the
+    baseline rows. The mean ``total / count`` is never materialised: the
+    baseline rounds it and the difference rounds ``(net * count - total) / count``,
+    both exactly."""
     net = F.col("net_cost").cast(AMOUNT4)
-    baseline = F.round(mean, 4)
-    diff = F.round(net - mean, 4)
+    has = count > 0
+    baseline = F.when(has, round_div(total, count, 4))
+    diff = F.when(has, round_div(net * count - total, count, 4))
     return {
         "_baseline": baseline,
         "_diff": diff,
@@ -110,11 +113,13 @@ def detect_anomalies(
     net_cost, avg_cost_past_7_days, cost_difference, percentage_increase,
     is_anomaly``; currency is dropped.
     """
+    total, count = trailing_sum_count(daily, rows)
     scored = daily.select(
         "usage_date", "project_id", "project_name", "service_description", "currency", "net_cost",
-        trailing_mean(daily, rows).alias("_mean"),
+        total.alias("_total"),
+        count.alias("_count"),
     )
-    cols = score_columns(F.col("_mean"), min_ratio, min_amount)
+    cols = score_columns(F.col("_total"), F.col("_count"), min_ratio, min_amount)
     return scored.withColumns(cols).select(*SCORED_COLUMNS)
 
 
@@ -153,11 +158,14 @@ def calendar_day_anomalies(
         .orderBy(F.unix_date("usage_date"))
         .rangeBetween(-days, -1)
     )
-    mean = F.avg(F.col("net_cost").cast(AMOUNT4)).over(w)
+    net = F.col("net_cost").cast(AMOUNT4)
     scored = dated.select(
-        "usage_date", "project_id", "project_name", "service_description", "net_cost", mean.alias("_mean")
+        "usage_date", "project_id", "project_name", "service_description", "net_cost",
+        F.sum(net).over(w).alias("_total"),
+        F.count(net).over(w).alias("_count"),
     )
-    return scored.withColumns(score_columns(F.col("_mean"), min_ratio, min_amount)).select(*SCORED_COLUMNS)
+    cols = score_columns(F.col("_total"), F.col("_count"), min_ratio, min_amount)
+    return scored.withColumns(cols).select(*SCORED_COLUMNS)
 
 
 def severity(pct: Column, critical_pct: float = 200.0) -> Column:

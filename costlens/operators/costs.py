@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.billing import credit_total
 from costlens.functions.dates import month_start, utc_date
-from costlens.functions.money import AMOUNT4, money, to_double
+from costlens.functions.money import AMOUNT4, money, round_div, to_double
 from costlens.operators.line_items import DEFAULT_RULES, AllocationRule, allocation_columns
 
 
@@ -239,7 +239,7 @@ def effective_discount_rate(billing: DataFrame) -> DataFrame:
     return items.groupBy("service_description", "currency").agg(
         to_double(g).alias("gross_cost"),
         to_double(c).alias("total_credits"),
-        to_double(F.round(F.try_divide(-100 * c, F.when(g != 0, g)), 2)).alias("discount_pct"),
+        to_double(round_div(-100 * c, g, 2)).alias("discount_pct"),
     )
 
 
@@ -259,7 +259,7 @@ def unit_cost_by_sku(billing: DataFrame) -> DataFrame:
     return items.groupBy("month", "sku_id", "sku_description", "usage_unit", "currency").agg(
         to_double(u).alias("usage_amount"),
         to_double(F.round(g, 4)).alias("gross_cost"),
-        to_double(F.round(F.try_divide(g, F.when(u != 0, u)), 8)).alias("unit_cost"),
+        to_double(round_div(g, u, 8)).alias("unit_cost"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.billing import credit_total, first_label_value, matching_label_values
-from costlens.functions.money import money, to_double
+from costlens.functions.money import money, round_div, to_double
 from costlens.operators.line_items import DEFAULT_RULES, AllocationRule
 
 
@@ -38,7 +38,7 @@ def untagged_spend_by_project(billing: DataFrame, rules: Sequence[AllocationRule
     return rows.groupBy("project_id").agg(
         to_double(net).alias("net_cost"),
         to_double(untagged_net).alias("untagged_net"),
-        to_double(F.round(F.try_divide(100 * untagged_net, F.when(net != 0, net)), 2)).alias("untagged_pct"),
+        to_double(round_div(100 * untagged_net, net, 2)).alias("untagged_pct"),
     )
 
 
@@ -56,7 +56,7 @@ def iac_coverage_by_project(billing: DataFrame, rules: Sequence[AllocationRule]
     return rows.groupBy("project_id").agg(
         to_double(gross).alias("gross_cost"),
         to_double(managed).alias("managed_gross"),
-        to_double(F.round(F.try_divide(100 * managed, F.when(gross != 0, gross)), 2)).alias("managed_pct"),
+        to_double(round_div(100 * managed, gross, 2)).alias("managed_pct"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.billing import credit_total
 from costlens.functions.dates import utc_date
-from costlens.functions.money import money, to_double
+from costlens.functions.money import money, round_div, to_double
 from costlens.sources.schema import RESOURCE_PREFIX, STANDARD_PREFIX
 from costlens.operators.anomalies import SERIES
 
@@ -180,7 +180,7 @@ def anomaly_sku_drilldown(flagged: DataFrame, billing: DataFrame) -> DataFrame:
     cond = [per_sku[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys]
     picked = per_sku.join(targets, cond, "left_semi")
     total = F.sum("_net").over(Window.partitionBy(*keys))
-    share = F.round(F.try_divide(100 * F.col("_net"), F.when(total != 0, total)), 2)
+    share = round_div(100 * F.col("_net"), total, 2)
     return picked.select(
         *keys, "sku_id", "sku_description", to_double(F.col("_net")).alias("sku_net"), to_double(share).alias("share_pct")
     )

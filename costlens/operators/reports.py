@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.dates import utc_date, week_start
-from costlens.functions.money import AMOUNT4, money, to_double
+from costlens.functions.money import AMOUNT4, money, round_div, to_double
 from costlens.functions.billing import credit_total
 from costlens.operators.anomalies import SCORED_COLUMNS, severity
 from costlens.operators.costs import sum_measures
@@ -29,7 +29,7 @@ def cost_scorecard(daily: DataFrame) -> DataFrame:
 
 
 def _share(net: Column, total: Column) -> Column:
-    return to_double(F.round(F.try_divide(100 * net, F.when(total != 0, total)), 2))
+    return to_double(round_div(100 * net, total, 2))
 
 
 def project_share(daily: DataFrame) -> DataFrame:
@@ -215,9 +215,7 @@ def week_over_week_change(billing: DataFrame) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("week")
     prev = F.when(F.lag("week").over(w) == F.date_sub("week", 7), F.lag("_net").over(w))
     with_prev = weekly.withColumn("_prev", prev)
-    change = F.round(
-        F.try_divide(100 * (F.col("_net") - F.col("_prev")), F.when(F.col("_prev") != 0, F.col("_prev"))), 2
-    )
+    change = round_div(100 * (F.col("_net") - F.col("_prev")), F.col("_prev"), 2)
     return with_prev.select(
         "week",
         *keys,

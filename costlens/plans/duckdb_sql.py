@@ -37,6 +37,7 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
 
 
 def all_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL."""
+    """Job name -> DuckDB SQL. Files whose name starts with ``_`` are shared
+    subqueries for the others, not jobs."""
     raw = _raw()
-    return {name: _expand(name, raw) for name in raw}
+    return {name: _expand(name, raw) for name in raw if not name.startswith("_")}
