@@ -35,15 +35,16 @@ def _share(net: Column, total: Column) -> Column:
 def project_share(daily: DataFrame) -> DataFrame:
     """Each project's net cost and its percentage of all net cost in its currency.
 
-    The currency totals are one row per currency (a bounded set of ISO codes),
-    so they are broadcast to the per-project rows instead of gathering every
-    project of a currency into one window partition.
+    The currency totals (one row per currency) are joined back to the
+    per-project rows instead of gathering every project of a currency into one
+    window partition; adaptive execution broadcasts them after measuring their
+    actual size, and shuffles both sides otherwise.
     """
     per_project = daily.groupBy("currency", "project_id").agg(
         F.sum(F.col("net_cost").cast(AMOUNT4)).alias("_net")
     )
     totals = per_project.groupBy(F.col("currency").alias("_currency")).agg(F.sum("_net").alias("_total"))
-    joined = per_project.join(F.broadcast(totals), per_project["currency"].eqNullSafe(totals["_currency"]), "left")
+    joined = per_project.join(totals, per_project["currency"].eqNullSafe(totals["_currency"]), "left")
     return joined.select(
         "currency",
         "project_id",
@@ -75,8 +76,8 @@ def showback(governance: DataFrame, by: Sequence[str] = ("environment", "cost_ce
     """Spend and share per environment and cost centre (or any dimensions of the
     governance view); untagged spend shows as ``unallocated``.
 
-    The grand total is a one-row aggregate broadcast to the groups, so no
-    single task has to see every group.
+    The grand total is a global aggregate, exactly one row, broadcast to the
+    groups, so no single task has to see every group.
     """
     per_group = governance.groupBy(*by).agg(
         *[F.sum(F.col(m).cast(AMOUNT4)).alias(f"_{m}") for m in _GOV_MEASURES]
