@@ -5,9 +5,7 @@ from costlens.functions.money import (
     MONEY_SUM,
     AMOUNT4,
     money,
-    round_money,
     to_double,
-    round_half_up,
     round_div,
 )
 from costlens.functions.dates import utc_date, month_start, week_start, utc_iso_text
@@ -19,9 +17,7 @@ __all__ = [
     "MONEY_SUM",
     "AMOUNT4",
     "money",
-    "round_money",
     "to_double",
-    "round_half_up",
     "round_div",
     "utc_date",
     "month_start",

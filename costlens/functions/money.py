@@ -26,16 +26,6 @@ def money(c: Column | str) -> Column:
     return c.cast(MONEY)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round a decimal half away from zero (``round``, not ``bround``)."""
-    return F.round(c, places)
-
-
-def round_money(c: Column, places: int = 4) -> Column:
-    """Round a decimal amount to ``places`` and keep it decimal."""
-    return F.round(c, places)
-
-
 def to_double(c: Column) -> Column:
     """Publish a decimal measure as double."""
     return c.cast("double")

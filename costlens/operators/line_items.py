@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from costlens.functions.billing import credit_total, first_label_value
 from costlens.functions.dates import utc_date
-from costlens.functions.money import money
 
 
 @dataclass(frozen=True)
@@ -109,8 +108,3 @@ def line_item_allocation(billing: DataFrame, rules: Sequence[AllocationRule] = D
         *[c.alias(name) for name, c in alloc.items()],
         F.col("cost"),
     )
-
-
-def cost_measures(billing: DataFrame) -> DataFrame:
-    """Adds the exact decimal ``_gross`` (cost) and ``_credits`` (credit total) of each row."""
-    return billing.withColumns({"_gross": money("cost"), "_credits": credit_total("credits")})

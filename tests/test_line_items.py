@@ -87,3 +87,18 @@ def test_daily_and_governance_totals_agree(spark, sf0001):
     assert d is not None and g is not None
     # Both add rounded group totals; they agree to within rounding per group.
     assert abs(d - g) < 0.01
+
+
+def test_presentation_order_is_newest_first(spark):
+    from costlens.operators.anomalies import detect_anomalies
+    from costlens.operators.costs import newest_first
+    from costlens.operators.reports import anomaly_report_sorted
+
+    rows = [item(cost=c, start=f"2026-01-0{d}T10:00:00Z", service=s) for d, s, c in
+            [(1, "A", 5.0), (2, "A", 7.0), (2, "B", 9.0), (3, "A", 1.0), (3, "B", None)]]
+    daily = daily_cost_by_service(billing(spark, rows))
+    got = [(str(r.usage_date), r.net_cost) for r in newest_first(daily).collect()]
+    assert got == [("2026-01-03", 1.0), ("2026-01-03", None), ("2026-01-02", 9.0), ("2026-01-02", 7.0), ("2026-01-01", 5.0)]
+    report = anomaly_report_sorted(detect_anomalies(daily)).collect()
+    assert [str(r.usage_date) for r in report] == ["2026-01-03", "2026-01-03", "2026-01-02", "2026-01-02", "2026-01-01"]
+    assert report[0].cost_difference is not None and report[1].cost_difference is None
