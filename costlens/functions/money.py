@@ -31,12 +31,12 @@ def to_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def _unscaled(c: Column) -> Column:
-    # A decimal of up to six places as an integer count of 10**-6 units.
-    return (c.cast("decimal(38,6)") * F.lit(10**6)).cast("decimal(38,0)")
+def _unscaled(c: Column, scale: int) -> Column:
+    # A decimal of up to ``scale`` places as an integer count of 10**-scale units.
+    return (c.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
 
 
-def round_div(num: Column, den: Column, places: int) -> Column:
+def round_div(num: Column, den: Column, places: int, scale: int = 6) -> Column:
     """``num / den`` rounded to ``places`` decimals, halves away from zero,
     exactly; NULL when either is NULL or ``den`` is 0.
 
@@ -44,10 +44,10 @@ def round_div(num: Column, den: Column, places: int) -> Column:
     that result again could move a value that lies just below a tie. Here the
     quotient is taken on integers: ``floor((2|n|·10^p + |d|) / 2|d|)``, with the
     floor corrected against the remainder, then given its sign and scale.
-    Inputs may carry up to six decimals.
+    Inputs may carry up to ``scale`` decimals.
     """
-    n = _unscaled(num)
-    d = _unscaled(den)
+    n = _unscaled(num, scale)
+    d = _unscaled(den, scale)
     scale = F.lit(10**places).cast("decimal(38,0)")
     x = F.abs(n) * F.lit(2).cast("decimal(38,0)") * scale + F.abs(d)
     y = F.abs(d) * F.lit(2).cast("decimal(38,0)")

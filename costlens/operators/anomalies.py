@@ -187,6 +187,21 @@ def anomaly_counts_by_series(scored: DataFrame, critical_pct: float = 200.0) ->
     return agg.where(F.col("anomalies") > 0)
 
 
+def anomaly_recurrence_by_weekday(scored: DataFrame) -> DataFrame:
+    """Per series and ISO weekday (1 = Monday): rows scored, rows flagged and the
+    flagged share, for series-weekdays flagged at least once. A series flagged
+    on the same weekday week after week usually runs a weekly job that a
+    seven-row baseline keeps treating as a spike."""
+    flagged = F.col("is_anomaly")
+    per_day = scored.where(F.col("usage_date").isNotNull()).groupBy(
+        *SERIES, (F.weekday("usage_date") + 1).alias("iso_weekday")
+    ).agg(F.count(F.lit(1)).alias("scored_rows"), F.count(F.when(flagged, 1)).alias("anomalies"))
+    share = round_div(100 * F.col("anomalies"), F.col("scored_rows"), 2)
+    return per_day.where(F.col("anomalies") > 0).select(
+        *SERIES, "iso_weekday", "scored_rows", "anomalies", to_double(share).alias("anomaly_share_pct")
+    )
+
+
 def daily_anomaly_counts(scored: DataFrame, critical_pct: float = 200.0) -> DataFrame:
     """Per day: rows scored, flagged, flagged red, and rows without a baseline."""
     flagged = F.col("is_anomaly")

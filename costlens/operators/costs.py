@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.billing import credit_total
@@ -263,6 +263,33 @@ def unit_cost_by_sku(billing: DataFrame) -> DataFrame:
     )
 
 
+def sku_unit_price_changes(unit_costs: DataFrame, min_change_pct: float = 10.0) -> DataFrame:
+    """SKUs whose unit cost moved by at least ``min_change_pct`` percent from the
+    previous calendar month, to tell price changes from usage growth.
+
+    Input: :func:`unit_cost_by_sku`. A SKU series is (sku_id, sku_description,
+    usage_unit, currency); the previous value is taken with ``lag`` over the
+    series' monthly rows (one shuffle of a few rows per SKU) and kept only when
+    it is exactly the month before.
+    """
+    keys = ["sku_id", "sku_description", "usage_unit", "currency"]
+    w = Window.partitionBy(*keys).orderBy("month")
+    # Narrow enough that subtracting and scaling by 100 keep all eight places
+    # (Spark trims the scale of results wider than 38 digits).
+    unit = F.col("unit_cost").cast("decimal(28,8)")
+    prev = F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag(unit).over(w))
+    rows = unit_costs.select("month", *keys, unit.alias("_unit"), prev.alias("_prev"))
+    change = round_div(100 * (F.col("_unit") - F.col("_prev")), F.col("_prev"), 2, scale=8)
+    out = rows.select(
+        "month",
+        *keys,
+        to_double(F.col("_unit")).alias("unit_cost"),
+        to_double(F.col("_prev")).alias("prev_unit_cost"),
+        to_double(change).alias("change_pct"),
+    )
+    return out.where(F.abs(F.col("change_pct")) >= F.lit(min_change_pct))
+
+
 def newest_first(df: DataFrame, by: str = "net_cost") -> DataFrame:
     """Presentation order of the views: date descending, then ``by`` descending, NULLs last.
 

@@ -105,6 +105,11 @@ def cost_center_chargeback_monthly(spark: SparkSession, data_dir: str) -> DataFr
     return _costs.cost_center_chargeback_monthly(resource_billing(spark, data_dir))
 
 
+def sku_unit_price_changes(spark: SparkSession, data_dir: str, min_change_pct: float = 10.0) -> DataFrame:
+    """SKUs whose monthly unit cost moved by at least 10 percent from the month before."""
+    return _costs.sku_unit_price_changes(_costs.unit_cost_by_sku(resource_billing(spark, data_dir)), min_change_pct)
+
+
 # -- dashboards ----------------------------------------------------------------
 
 def cost_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +282,11 @@ def anomaly_counts_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _anom.anomaly_counts_by_series(anomaly_view(spark, data_dir))
 
 
+def anomaly_recurrence_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series is flagged on each weekday."""
+    return _anom.anomaly_recurrence_by_weekday(anomaly_view(spark, data_dir))
+
+
 def daily_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, rows scored, flagged, flagged red and without baseline."""
     return _anom.daily_anomaly_counts(anomaly_view(spark, data_dir))

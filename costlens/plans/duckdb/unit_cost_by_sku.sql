@@ -1,16 +1,5 @@
-WITH g AS (
-  SELECT month, sku_id, sku_description, usage.unit AS usage_unit, currency,
-    SUM(CAST(usage.amount AS DECIMAL(28, 6))) AS amount,
-    SUM(gross) AS gross
-  FROM {{_resource}} AS r
-  WHERE cost_type = 'regular'
-  GROUP BY month, sku_id, sku_description, usage.unit, currency
-)
 SELECT month, sku_id, sku_description, usage_unit, currency,
   CAST(amount AS DOUBLE) AS usage_amount,
   CAST(ROUND(gross, 4) AS DOUBLE) AS gross_cost,
-  CASE WHEN amount <> 0 AND gross IS NOT NULL THEN
-    CAST(sign(gross * amount) * ((2 * abs(CAST(gross * 1000000 AS HUGEINT)) * 100000000 + abs(CAST(amount * 1000000 AS HUGEINT)))
-      // (2 * abs(CAST(amount * 1000000 AS HUGEINT)))) AS DOUBLE) / 100000000
-  END AS unit_cost
-FROM g
+  CAST(unit_e8 AS DOUBLE) / 100000000 AS unit_cost
+FROM {{_unit_costs}} AS u
