@@ -48,11 +48,12 @@ def round_div(num: Column, den: Column, places: int, scale: int = 6) -> Column:
     """
     n = _unscaled(num, scale)
     d = _unscaled(den, scale)
-    scale = F.lit(10**places).cast("decimal(38,0)")
-    x = F.abs(n) * F.lit(2).cast("decimal(38,0)") * scale + F.abs(d)
-    y = F.abs(d) * F.lit(2).cast("decimal(38,0)")
-    c = F.floor(x / y).cast("decimal(38,0)")
-    c = F.when(c * y > x, c - F.lit(1)).otherwise(c).cast("decimal(38,0)")
+    two = F.lit(2).cast("decimal(38,0)")
+    x = F.abs(n) * two * F.lit(10**places).cast("decimal(38,0)") + F.abs(d)
+    y = F.abs(d) * two
+    c0 = F.floor(x / y).cast("decimal(38,0)")
+    # x / y is rounded at six places, which can lift it to the next integer.
+    c = (c0 - F.when(c0 * y > x, F.lit(1)).otherwise(F.lit(0))).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -c).otherwise(c)
     unit = F.lit(f"1e-{places}").cast(f"decimal({max(places, 1)},{places})") if places > 0 else F.lit(1)
     value = signed.cast(f"decimal({37 - places},0)") * unit

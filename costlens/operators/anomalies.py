@@ -84,18 +84,26 @@ def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amoun
     return F.coalesce(cond, F.lit(False))
 
 
-def score_columns(total: Column, count: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
-    """Baseline, difference, percentage and flag from the sum and count of the
+def rounded_baseline(total: Column, count: Column) -> dict[str, Column]:
+    """The rounded baseline and difference from the sum and count of the
     baseline rows. The mean ``total / count`` is never materialised: the
     baseline rounds it and the difference rounds ``(net * count - total) / count``,
     both exactly."""
     net = F.col("net_cost").cast(AMOUNT4)
     has = count > 0
-    baseline = F.when(has, round_div(total, count, 4))
-    diff = F.when(has, round_div(net * count - total, count, 4))
     return {
-        "_baseline": baseline,
-        "_diff": diff,
+        "_baseline": F.when(has, round_div(total, count, 4)),
+        "_diff": F.when(has, round_div(net * count - total, count, 4)),
+    }
+
+
+def score_columns(min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
+    """Published scores from the ``_baseline`` and ``_diff`` columns.
+
+    They are computed in their own projection first, so these columns refer
+    to them instead of repeating their expressions."""
+    baseline, diff = F.col("_baseline"), F.col("_diff")
+    return {
         "avg_cost_past_7_days": to_double(baseline),
         "cost_difference": to_double(diff),
         "percentage_increase": to_double(percentage_increase(diff, baseline)),
@@ -119,8 +127,8 @@ def detect_anomalies(
         total.alias("_total"),
         count.alias("_count"),
     )
-    cols = score_columns(F.col("_total"), F.col("_count"), min_ratio, min_amount)
-    return scored.withColumns(cols).select(*SCORED_COLUMNS)
+    staged = scored.withColumns(rounded_baseline(F.col("_total"), F.col("_count")))
+    return staged.withColumns(score_columns(min_ratio, min_amount)).select(*SCORED_COLUMNS)
 
 
 def flagged_anomalies(scored: DataFrame) -> DataFrame:
@@ -164,8 +172,8 @@ def calendar_day_anomalies(
         F.sum(net).over(w).alias("_total"),
         F.count(net).over(w).alias("_count"),
     )
-    cols = score_columns(F.col("_total"), F.col("_count"), min_ratio, min_amount)
-    return scored.withColumns(cols).select(*SCORED_COLUMNS)
+    staged = scored.withColumns(rounded_baseline(F.col("_total"), F.col("_count")))
+    return staged.withColumns(score_columns(min_ratio, min_amount)).select(*SCORED_COLUMNS)
 
 
 def severity(pct: Column, critical_pct: float = 200.0) -> Column:
