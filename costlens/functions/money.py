@@ -42,10 +42,34 @@ def round_div(num: Column, den: Column, places: int, scale: int = 6) -> Column:
 
     Spark divides two wide decimals at only six decimal places, and rounding
     that result again could move a value that lies just below a tie. Here the
-    quotient is taken on integers: ``floor((2|n|·10^p + |d|) / 2|d|)``, with the
-    floor corrected against the remainder, then given its sign and scale.
-    Inputs may carry up to ``scale`` decimals.
+    quotient is taken on integers, ``(2|n|·10^p + |d|) / 2|d|`` rounded down,
+    with ``n`` and ``d`` the inputs as counts of ``10**-scale`` units. Operands
+    small enough for 64-bit arithmetic take a fast long-integer path; larger
+    ones a 38-digit decimal path. Inputs may carry up to ``scale`` decimals.
     """
+    bound = F.lit(10 ** max(18 - scale - places - 1, 0)).cast("decimal(38,0)")
+    small = (F.abs(num) < bound) & (F.abs(den) < bound)
+    result = F.when(small, _round_div_long(num, den, places, scale)).otherwise(
+        _round_div_decimal(num, den, places, scale)
+    )
+    return F.when(den != 0, result.cast(f"decimal(38,{places})"))
+
+
+def _scaled_unit(places: int) -> Column:
+    return F.lit(f"1e-{places}").cast(f"decimal({max(places, 1)},{places})") if places > 0 else F.lit(1)
+
+
+def _round_div_long(num: Column, den: Column, places: int, scale: int) -> Column:
+    # Both operands below 10^(18 - scale - places - 1): every step fits a long.
+    n = (num.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("bigint")
+    d = (den.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("bigint")
+    x = F.abs(n) * F.lit(2 * 10**places) + F.abs(d)
+    q = F.call_function("div", x, F.abs(d) * F.lit(2))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    return signed.cast(f"decimal({37 - places},0)") * _scaled_unit(places)
+
+
+def _round_div_decimal(num: Column, den: Column, places: int, scale: int) -> Column:
     n = _unscaled(num, scale)
     d = _unscaled(den, scale)
     two = F.lit(2).cast("decimal(38,0)")
@@ -55,6 +79,4 @@ def round_div(num: Column, den: Column, places: int, scale: int = 6) -> Column:
     # x / y is rounded at six places, which can lift it to the next integer.
     c = (c0 - F.when(c0 * y > x, F.lit(1)).otherwise(F.lit(0))).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -c).otherwise(c)
-    unit = F.lit(f"1e-{places}").cast(f"decimal({max(places, 1)},{places})") if places > 0 else F.lit(1)
-    value = signed.cast(f"decimal({37 - places},0)") * unit
-    return F.when(d != 0, value.cast(f"decimal(38,{places})"))
+    return signed.cast(f"decimal({37 - places},0)") * _scaled_unit(places)

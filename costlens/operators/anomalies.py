@@ -16,12 +16,14 @@ window is kept by the optimizer, with its shuffle).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.functions.money import AMOUNT4, round_div, to_double
+from costlens.functions.money import round_div, to_double
 
 SERIES = ("project_id", "service_description")
 # Order of rows within a series: a rename or a second currency gives two rows
@@ -54,18 +56,49 @@ def series_window(order: Sequence[str] = SERIES_ORDER) -> Window:
     return Window.partitionBy(*SERIES).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
+_UNIT = 10_000  # money held as integer counts of 0.0001
+# Below this many units a difference times 10^4 still fits a long.
+_LONG_SAFE = 900_000_000_000_000
+
+
+def _units(c: Column) -> Column:
+    """A four-place amount as a long count of 0.0001 units."""
+    return (c.cast("decimal(18,4)") * F.lit(_UNIT)).cast("bigint")
+
+
+def _div_half_away(a: Column, b: Column) -> Column:
+    """``a / b`` rounded half away from zero, for longs with ``b > 0``."""
+    q = F.call_function("div", F.abs(a), b)
+    r = F.abs(a) - q * b
+    rounded = q + F.when(r * 2 >= b, F.lit(1)).otherwise(F.lit(0))
+    return F.when(a < 0, -rounded).otherwise(rounded)
+
+
+def _from_units(u: Column, places: int = 4) -> Column:
+    return u.cast("decimal(20,0)") * F.lit(f"1e-{places}").cast(f"decimal({places},{places})")
+
+
 def trailing_sum_count(daily: DataFrame, rows: int = 7, order: Sequence[str] = SERIES_ORDER) -> tuple[Column, Column]:
-    """Sum and count of the non-NULL net costs of the up to ``rows`` preceding
-    rows of the series; their quotient is the exact, unrounded mean."""
+    """Sum (in 0.0001 units) and count of the non-NULL net costs of the up to
+    ``rows`` preceding rows of the series; their quotient is the exact mean."""
     w = series_window([c for c in order if c in daily.columns]).rowsBetween(-rows, -1)
-    net = F.col("net_cost").cast(AMOUNT4)
+    net = _units(F.col("net_cost"))
     return F.sum(net).over(w), F.count(net).over(w)
 
 
 def percentage_increase(diff: Column, baseline: Column) -> Column:
     """Rounded difference over rounded baseline times 100, to 2 places; NULL for
-    a zero or NULL baseline."""
-    return round_div(diff * 100, baseline, 2)
+    a zero or NULL baseline. Both inputs are four-place decimals."""
+    return round_div(diff * 100, baseline, 2, scale=4)
+
+
+def _percentage_units(diff_u: Column, base_u: Column) -> Column:
+    # round(100 * diff / base, 2) in units of 0.01, exact: long arithmetic when
+    # the difference is small enough, the decimal path otherwise.
+    sign = F.when(base_u < 0, F.lit(-1)).otherwise(F.lit(1))
+    fast = _div_half_away(diff_u * F.lit(_UNIT) * sign, F.abs(base_u))
+    exact = percentage_increase(_from_units(diff_u), _from_units(base_u))
+    return F.when(base_u != 0, F.when(F.abs(diff_u) < F.lit(_LONG_SAFE), _from_units(fast, 2)).otherwise(exact))
 
 
 def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> Column:
@@ -84,30 +117,42 @@ def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amoun
     return F.coalesce(cond, F.lit(False))
 
 
+def _is_anomaly_units(diff_u: Column, base_u: Column, min_ratio: float, min_amount: float) -> Column:
+    # The same rule on 0.0001 units with the thresholds as exact fractions.
+    ratio = Fraction(Decimal(str(min_ratio)))
+    amount = Fraction(Decimal(str(min_amount))) * _UNIT
+    num, den = F.lit(ratio.numerator), F.lit(ratio.denominator)
+    lhs, rhs = diff_u * den, base_u * num
+    ratio_ok = ((base_u > 0) & (lhs >= rhs)) | ((base_u < 0) & (lhs <= rhs))
+    amount_ok = diff_u * F.lit(amount.denominator) >= F.lit(amount.numerator)
+    cond = base_u.isNotNull() & diff_u.isNotNull() & ratio_ok & amount_ok
+    return F.coalesce(cond, F.lit(False))
+
+
 def rounded_baseline(total: Column, count: Column) -> dict[str, Column]:
-    """The rounded baseline and difference from the sum and count of the
-    baseline rows. The mean ``total / count`` is never materialised: the
-    baseline rounds it and the difference rounds ``(net * count - total) / count``,
-    both exactly."""
-    net = F.col("net_cost").cast(AMOUNT4)
+    """Rounded baseline and difference, in 0.0001 units, from the sum (units)
+    and count of the baseline rows. The mean ``total / count`` is never
+    materialised: the baseline rounds it and the difference rounds
+    ``(net * count - total) / count``, both exactly in long arithmetic."""
+    net = _units(F.col("net_cost"))
     has = count > 0
     return {
-        "_baseline": F.when(has, round_div(total, count, 4)),
-        "_diff": F.when(has, round_div(net * count - total, count, 4)),
+        "_base_u": F.when(has, _div_half_away(total, count)),
+        "_diff_u": F.when(has, _div_half_away(net * count - total, count)),
     }
 
 
 def score_columns(min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
-    """Published scores from the ``_baseline`` and ``_diff`` columns.
+    """Published scores from the ``_base_u`` and ``_diff_u`` columns.
 
     They are computed in their own projection first, so these columns refer
     to them instead of repeating their expressions."""
-    baseline, diff = F.col("_baseline"), F.col("_diff")
+    base_u, diff_u = F.col("_base_u"), F.col("_diff_u")
     return {
-        "avg_cost_past_7_days": to_double(baseline),
-        "cost_difference": to_double(diff),
-        "percentage_increase": to_double(percentage_increase(diff, baseline)),
-        "is_anomaly": is_anomaly(diff, baseline, min_ratio, min_amount),
+        "avg_cost_past_7_days": to_double(_from_units(base_u)),
+        "cost_difference": to_double(_from_units(diff_u)),
+        "percentage_increase": to_double(_percentage_units(diff_u, base_u)),
+        "is_anomaly": _is_anomaly_units(diff_u, base_u, min_ratio, min_amount),
     }
 
 
@@ -119,7 +164,9 @@ def detect_anomalies(
     Input: the daily cost view (:func:`costlens.operators.costs.daily_cost_by_service`).
     Output columns: ``usage_date, project_id, project_name, service_description,
     net_cost, avg_cost_past_7_days, cost_difference, percentage_increase,
-    is_anomaly``; currency is dropped.
+    is_anomaly``; currency is dropped. Scores are exact: money is held as long
+    counts of 0.0001 (daily amounts up to 10^14), so the window and the
+    rounding run as generated code on primitive longs.
     """
     total, count = trailing_sum_count(daily, rows)
     scored = daily.select(
@@ -166,7 +213,7 @@ def calendar_day_anomalies(
         .orderBy(F.unix_date("usage_date"))
         .rangeBetween(-days, -1)
     )
-    net = F.col("net_cost").cast(AMOUNT4)
+    net = _units(F.col("net_cost"))
     scored = dated.select(
         "usage_date", "project_id", "project_name", "service_description", "net_cost",
         F.sum(net).over(w).alias("_total"),
@@ -233,16 +280,16 @@ def threshold_sweep(
     Every pair is one conditional count in a single pass: one aggregate per
     series (partial aggregation first), then one global aggregate over series.
     """
-    diff = F.col("cost_difference").cast(AMOUNT4)
-    base = F.col("avg_cost_past_7_days").cast(AMOUNT4)
+    diff = _units(F.col("cost_difference"))
+    base = _units(F.col("avg_cost_past_7_days"))
     red = F.col("percentage_increase") > critical_pct
     per_series = scored.groupBy(*SERIES).agg(
         *[
-            F.count(F.when(is_anomaly(diff, base, r, a), 1)).alias(f"_n{i}")
+            F.count(F.when(_is_anomaly_units(diff, base, r, a), 1)).alias(f"_n{i}")
             for i, (r, a) in enumerate(pairs)
         ],
         *[
-            F.count(F.when(is_anomaly(diff, base, r, a) & red, 1)).alias(f"_r{i}")
+            F.count(F.when(_is_anomaly_units(diff, base, r, a) & red, 1)).alias(f"_r{i}")
             for i, (r, a) in enumerate(pairs)
         ],
     )
