@@ -85,6 +85,11 @@ def cost_by_cost_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return _costs.cost_by_cost_type(resource_billing(spark, data_dir))
 
 
+def credit_coverage_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each project's monthly gross cost covered by each credit type."""
+    return _costs.credit_coverage_by_project(resource_billing(spark, data_dir))
+
+
 def effective_discount_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of gross cost removed by credits per service and currency."""
     return _costs.effective_discount_rate(resource_billing(spark, data_dir))
