@@ -64,6 +64,7 @@ def test_new_alerts_match_null_keys_and_never_repeat(spark):
     flagged = flagged_anomalies(detect_anomalies(daily_cost_by_service(billing(spark, rows))))
     assert flagged.count() == 1
     when = dt.datetime(2026, 1, 3, 8, tzinfo=dt.timezone.utc)
+    # A made-up log of failed posts for the same series-day.
     sent_rows = [
         (i, when, "#c", dt.date(2026, 1, 2), None, None, "Compute", "failed", 500) for i in range(3)
     ]
