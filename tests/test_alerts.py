@@ -71,3 +71,26 @@ def test_new_alerts_match_null_keys_and_never_repeat(spark):
     sent = spark.createDataFrame(sent_rows, SENT_ALERTS_SCHEMA)
     assert new_alerts(flagged, sent).count() == 0
     assert new_alerts(flagged, sent.where(F.lit(False))).count() == 1
+
+
+def test_daily_alert_run_writes_one_message_per_alert(spark):
+    import os
+    import tempfile
+
+    from costlens.plans.storage import run_daily_alerts
+
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ck-"))
+    rows = []
+    for i in range(7):
+        rows.append(item(cost=10, service=f"S{i}", start="2026-01-01T10:00:00Z"))
+        rows.append(item(cost=100 + i, service=f"S{i}", start=f"2026-01-{2 + i:02d}T10:00:00Z"))
+    outbox = os.path.join(tempfile.mkdtemp(prefix="outbox-"), "messages")
+    run = run_daily_alerts(billing(spark, rows), outbox, sent_at=F.to_timestamp(F.lit("2026-07-01T08:00:00Z")))
+    alerts = run.alerts.collect()
+    assert len(alerts) == 5
+    lines = [json.loads(r.value) for r in spark.read.text(outbox).collect()]
+    assert len(lines) == 5
+    assert all(len(m["embeds"]) == 1 and len(m["embeds"][0]["fields"]) == 6 for m in lines)
+    assert sorted(m["embeds"][0]["fields"][2]["value"] for m in lines) == sorted(a.service_description for a in alerts)
+    assert [tuple(r) for r in run.summary.collect()] == [("alert_triggered", 5)]
