@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _utc_wall_clock(ts: Column) -> Column:
-    # An instant as a zone-less timestamp showing its UTC wall-clock time.
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+_DAY = 86_400_000_000  # microseconds
+
+
+def _days(ts: Column) -> Column:
+    # Whole days since 1970-01-01 UTC, counted from the instant itself: a session
+    # zone's wall clock repeats an hour when its clocks go back.
+    micros = F.unix_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(_DAY)), F.lit(_DAY)).cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -18,7 +23,7 @@ def utc_date(ts: Column | str) -> Column:
     00:30 UTC to the previous day in a zone west of Greenwich.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(_utc_wall_clock(ts))
+    return F.date_from_unix_date(_days(ts))
 
 
 def month_start(d: Column | str) -> Column:
@@ -36,4 +41,10 @@ def week_start(d: Column | str) -> Column:
 def utc_iso_text(ts: Column | str) -> Column:
     """An instant as ISO-8601 text in UTC with six fractional digits."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    rest = F.pmod(F.unix_micros(ts), F.lit(_DAY))
+    part = lambda unit, most: F.pmod(F.call_function("div", rest, F.lit(unit)), F.lit(most))
+    text = F.format_string(
+        "%sT%02d:%02d:%02d.%06d+00:00", utc_date(ts).cast("string"),
+        part(3_600_000_000, 24), part(60_000_000, 60), part(1_000_000, 60), part(1, 1_000_000),
+    )
+    return F.when(ts.isNotNull(), text)

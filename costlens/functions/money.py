@@ -47,7 +47,8 @@ def round_div(num: Column, den: Column, places: int, scale: int = 6) -> Column:
     small enough for 64-bit arithmetic take a fast long-integer path; larger
     ones a 38-digit decimal path. Inputs may carry up to ``scale`` decimals.
     """
-    bound = F.lit(10 ** max(18 - scale - places - 1, 0)).cast("decimal(38,0)")
+    digits = 18 - scale - places - 1
+    bound = F.lit(10**digits if digits >= 0 else 0).cast("decimal(38,0)")
     small = (F.abs(num) < bound) & (F.abs(den) < bound)
     result = F.when(small, _round_div_long(num, den, places, scale)).otherwise(
         _round_div_decimal(num, den, places, scale)

@@ -287,14 +287,14 @@ def unit_cost_by_sku(billing: DataFrame) -> DataFrame:
         F.col("usage.unit").alias("usage_unit"),
         F.col("currency"),
         money("cost").alias("_gross"),
-        money("usage.amount").alias("_usage"),
+        F.col("usage.amount").cast("decimal(26,12)").alias("_usage"),  # quantities can be far below a millionth
     )
     u = F.sum("_usage")
     g = F.sum("_gross")
     return items.groupBy("month", "sku_id", "sku_description", "usage_unit", "currency").agg(
         to_double(u).alias("usage_amount"),
         to_double(F.round(g, 4)).alias("gross_cost"),
-        to_double(round_div(g, u, 8)).alias("unit_cost"),
+        to_double(round_div(g, u, 8, scale=12)).alias("unit_cost"),
     )
 
 

@@ -28,7 +28,8 @@ def untagged_spend_by_project(billing: DataFrame, rules: Sequence[AllocationRule
     untagged = (first_label_value("labels", env.keys, env.default) == env.default) | (
         first_label_value("labels", cc.keys, cc.default) == cc.default
     )
-    rows = billing.where(F.col("cost").isNotNull()).select(
+    # A row without a cost has no net cost, but its project is still listed.
+    rows = billing.select(
         F.col("project.id").alias("project_id"),
         (money("cost") + credit_total("credits")).alias("_net"),
         untagged.alias("_untagged"),

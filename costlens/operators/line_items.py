@@ -62,16 +62,13 @@ def flatten_line_items(billing: DataFrame) -> DataFrame:
     )
 
 
-def rules_from_table(rules: DataFrame, max_keys: int = 10_000) -> tuple[AllocationRule, ...]:
+def rules_from_table(rules: DataFrame) -> tuple[AllocationRule, ...]:
     """Allocation rules from a rules table (``dimension, label_key, default_value``).
 
     Dimensions come in the order of their first rule. The rules become column
-    expressions, so they are read to the driver like any job setting. They are
-    a configuration table of a few keys per dimension; a table over
-    ``max_keys`` rows is refused rather than pulled in.
+    expressions, so they are read to the driver like any job setting: one row
+    for each dimension, with its label keys.
     """
-    if rules.limit(max_keys + 1).count() > max_keys:
-        raise ValueError(f"allocation rules table holds over {max_keys} rows")
     rows = (
         rules.groupBy("dimension")
         .agg(

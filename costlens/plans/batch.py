@@ -134,7 +134,7 @@ def service_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored daily row with spikes marked red or yellow."""
-    return _reports.anomaly_report(anomaly_view(spark, data_dir))
+    return _reports.anomaly_report_sorted(anomaly_view(spark, data_dir))
 
 
 def showback(spark: SparkSession, data_dir: str) -> DataFrame:

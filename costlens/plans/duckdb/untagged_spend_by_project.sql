@@ -1,9 +1,8 @@
 WITH g AS (
   SELECT project_id,
-    ROUND(SUM(gross + item_credits), 4) AS net,
-    ROUND(COALESCE(SUM(gross + item_credits) FILTER (WHERE environment = 'unallocated' OR cost_center = 'unallocated'), 0), 4) AS untagged
+    ROUND(SUM(gross + item_credits) FILTER (WHERE cost IS NOT NULL), 4) AS net,
+    ROUND(COALESCE(SUM(gross + item_credits) FILTER (WHERE cost IS NOT NULL AND (environment = 'unallocated' OR cost_center = 'unallocated')), 0), 4) AS untagged
   FROM {{_resource}} AS r
-  WHERE cost IS NOT NULL
   GROUP BY project_id
 )
 SELECT project_id, CAST(net AS DOUBLE) AS net_cost, CAST(untagged AS DOUBLE) AS untagged_net,

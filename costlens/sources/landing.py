@@ -12,7 +12,10 @@ absent fields or JSON ``null`` give NULL. Blank lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +23,28 @@ from costlens.functions.dates import utc_date
 from costlens.sources.schema import BILLING_FIELDS, BILLING_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(BILLING_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_TIMES = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)]
+_TEXTS = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_NESTED = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))]
+# Times are read as text first, since the JSON reader also takes numbers and partial times.
+_LINE = T.StructType([T.StructField(f.name, T.StringType() if f.name in _TIMES else f.dataType) for f in BILLING_SCHEMA.fields])
+_PARSE_SCHEMA = T.StructType([T.StructField("lines", T.ArrayType(_LINE)), T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)$"
+# A text field of a nested record that was sent as another type.
+_NOT_TEXT = r"\b(id|description|name|key|value|unit|pricing_unit|type|full_name): (?!STRING|VOID)"
+
+
+def _sent_as_text(record: Column) -> Column:
+    """Whether all declared text fields that are present hold text; the JSON
+    reader alone would turn numbers and objects into text."""
+    sent = lambda name: F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
+    wrong = [F.coalesce(~sent(name).isin("STRING", "VOID"), F.lit(False)) for name in _TEXTS]
+    wrong += [F.coalesce(sent(name).rlike(_NOT_TEXT), F.lit(False)) for name in _NESTED]
+    return ~reduce(or_, wrong)
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
@@ -30,16 +53,23 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     Adds ``line_status`` (``good``, ``bad`` or ``blank``), the thirteen billing
     fields (NULL unless good) and ``usage_date``, the UTC date of the usage start.
     """
-    parsed = F.from_json(F.col("body"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    # Inside an array, text after the object or a second object no longer goes unseen.
+    parsed = F.from_json(F.concat(F.lit('{"lines":['), F.col("body"), F.lit("]}")), _PARSE_SCHEMA, _PARSE_OPTIONS)
     blank = F.col("body").isNull() | F.col("body").rlike(r"^\s*$")
-    with_parse = lines.withColumn("_parsed", parsed)
+    with_parse = lines.withColumns({"_parsed": parsed, "_record": F.try_parse_json("body")}).withColumn("_line", F.get("_parsed.lines", F.lit(0)))
+    times_fit = reduce(and_, [
+        F.col(f"_line.{t}").isNull() | (F.col(f"_line.{t}").rlike(_INSTANT) & F.try_to_timestamp(F.col(f"_line.{t}")).isNotNull()) for t in _TIMES
+    ])
+    one_object = F.col(f"_parsed.{_CORRUPT}").isNull() & (F.size("_parsed.lines") == 1) & F.col("_line").isNotNull()
     status = (
         F.when(blank, F.lit("blank"))
-        .when(F.col("_parsed").isNull() | F.col(f"_parsed.{_CORRUPT}").isNotNull(), F.lit("bad"))
-        .otherwise(F.lit("good"))
+        .when(F.coalesce(one_object, F.lit(False)) & times_fit & _sent_as_text(F.col("_record")), F.lit("good"))
+        .otherwise(F.lit("bad"))
     )
-    fields = [F.col(f"_parsed.{name}").alias(name) for name in BILLING_FIELDS]
-    out = with_parse.select(*lines.columns, status.alias("line_status"), *fields)
+    with_parse = with_parse.withColumn("line_status", status)
+    value = lambda name: F.try_to_timestamp(F.col(f"_line.{name}")) if name in _TIMES else F.col(f"_line.{name}")
+    fields = [F.when(F.col("line_status") == "good", value(name)).alias(name) for name in BILLING_FIELDS]
+    out = with_parse.select(*lines.columns, "line_status", *fields)
     return out.withColumn("usage_date", utc_date("usage_start_time"))
 
 

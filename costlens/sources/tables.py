@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +56,25 @@ def workspace(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def replace_days(rows: DataFrame, table: str, days: Iterable[date | None]) -> None:
+    """Replace the ``usage_date`` partitions of ``days`` in a stored table by ``rows``.
+
+    Days without rows are replaced by an empty partition, so withdrawn rows don't
+    stay. ``rows`` is evaluated twice and must not read the partitions it replaces.
+    A large day is written by several tasks.
+    """
+    by_day = rows.repartitionByRange(F.col("usage_date"), F.xxhash64(*rows.columns))
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("usage_date").parquet(table)
+    filled = {r[0] for r in rows.select("usage_date").distinct().collect()}
+    for day in set(days) - filled:
+        folder = os.path.join(table, f"usage_date={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}")
+        if path_exists(rows.sparkSession, folder):
+            rows.drop("usage_date").limit(0).write.mode("overwrite").parquet(folder)

@@ -1,13 +1,13 @@
 """Merge landed billing files into a day-partitioned line-item table so that a
 redelivered file replaces its earlier delivery instead of adding to it.
 
-A delivery is the lines sharing a file name and arrival time. Each micro-batch
-finds, per file it carries, the latest delivery among the stored rows and the
-batch, then rewrites just the affected ``usage_date`` partitions: their rows of
-other files, plus the good lines of each file's latest delivery. The new partition
-contents are checkpointed to reliable storage before the overwrite, so the
-job never overwrites a partition it is still reading. Replacing by file name is
-idempotent, so a replayed batch gives the same table.
+A delivery is the lines sharing a file name and arrival time. A table of deliveries
+remembers each one with the usage days it holds, also those of only bad lines. A
+micro-batch reads and rewrites just the days that its files have ever touched:
+rows of other files stay, and each file keeps the good lines of its latest
+delivery. The new partitions are checkpointed to reliable storage before they
+replace what they were read from. Stored lines that a batch carries again are
+taken from the batch, so a replayed batch gives the same table.
 """
 
 from __future__ import annotations
@@ -19,89 +19,54 @@ from pyspark.sql import functions as F
 
 from costlens.sources.landing import bad_lines, parse_landing_lines
 from costlens.sources.schema import BILLING_FIELDS, LANDING_SCHEMA
-from costlens.streaming.refresh import MAX_TOUCHED_DAYS, _exists
+from costlens.sources.tables import path_exists, replace_days
 
 MERGED_COLUMNS = ["file_name", "line_no", "line_id", *BILLING_FIELDS, "usage_date"]
 # Stored rows also keep their delivery's arrival time.
 STORED_COLUMNS = ["file_name", "line_no", "line_id", "arrived_at", *BILLING_FIELDS, "usage_date"]
 
 
-def _merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+def _merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: str, quarantine: str, deliveries: str) -> None:
     parsed = parse_landing_lines(lines).persist()
     try:
-        bad_lines(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id:09d}"))
+        name = f"batch={batch_id:09d}"
+        bad_lines(parsed).write.mode("overwrite").parquet(os.path.join(quarantine, name))
+        parsed.select("file_name", "arrived_at", "usage_date").distinct().write.mode("overwrite").parquet(os.path.join(deliveries, name))
         good = parsed.where(F.col("line_status") == "good").select(*STORED_COLUMNS)
         files = lines.select("file_name").distinct()
-        arrivals = lines.select("file_name", "arrived_at")
-        current = _stored(spark, table) if _exists(spark, table) else None
-        candidates = good
-        if current is not None:
-            previous = current.join(files, "file_name", "left_semi")
-            candidates = previous.unionByName(good)
-            arrivals = arrivals.unionByName(previous.select("file_name", "arrived_at"))
-        # The latest delivery of each file, judged on all its lines (a delivery
-        # of only bad lines still replaces the file's earlier rows).
-        latest = arrivals.groupBy("file_name").agg(F.max("arrived_at").alias("_latest"))
-        replacement = (
-            candidates.join(latest, "file_name")
-            .where(F.col("arrived_at") == F.col("_latest"))
-            .drop("_latest")
-        )
-        days_df = candidates.select("usage_date")
-        touched = [r[0] for r in days_df.distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
-        if len(touched) > MAX_TOUCHED_DAYS:
-            raise ValueError(f"a batch touched over {MAX_TOUCHED_DAYS} usage days")
-        if not touched:
-            return
-        merged = replacement
-        if current is not None:
-            days = [d for d in touched if d is not None]
-            cond = F.col("usage_date").isin(days) if days else F.lit(False)
-            if None in touched:
-                cond = cond | F.col("usage_date").isNull()
-            others = current.where(cond).join(files, "file_name", "left_anti")
-            merged = others.unionByName(replacement)
-        # Cut the lineage to the partitions about to be replaced.
-        merged = merged.checkpoint(eager=True)
-        written = {r[0] for r in merged.select("usage_date").distinct().collect()}
-        emptied = [d for d in touched if d not in written]
-        if emptied:
-            # A day whose rows all came from replaced deliveries gets no new
-            # rows, and a dynamic overwrite leaves such a partition as it was:
-            # write one marker row (no line_id) to replace it; readers skip it.
-            markers = spark.createDataFrame([(d,) for d in emptied], "usage_date date")
-            for c in STORED_COLUMNS:
-                if c != "usage_date":
-                    markers = markers.withColumn(c, F.lit(None).cast(merged.schema[c].dataType))
-            merged = merged.unionByName(markers.select(*STORED_COLUMNS))
-        (
-            merged.repartition("usage_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("usage_date")
-            .parquet(table)
-        )
+        known = spark.read.parquet(deliveries).join(files, "file_name", "left_semi")
+        latest = known.groupBy("file_name").agg(F.max("arrived_at").alias("_latest"))
+        touched = [r[0] for r in known.select("usage_date").distinct().collect()]  # calendar days
+        merged = good
+        if path_exists(spark, table):
+            day = F.col("usage_date")
+            current = _stored(spark, table).where(day.isin([d for d in touched if d]) | (day.isNull() if None in touched else F.lit(False)))
+            again = current.join(good.select("line_id"), "line_id", "left_anti").select(*STORED_COLUMNS)
+            merged = again.unionByName(good)
+        merged = merged.join(latest, "file_name", "left").where(F.col("_latest").isNull() | (F.col("arrived_at") == F.col("_latest")))
+        replace_days(merged.select(*STORED_COLUMNS).checkpoint(eager=True), table, touched)
     finally:
         parsed.unpersist()
 
 
 def _stored(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("line_id").isNotNull()).select(*STORED_COLUMNS)
+    return spark.read.parquet(table).select(*STORED_COLUMNS)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The merged line-item table (without the markers of emptied days)."""
-    return spark.read.parquet(table).where(F.col("line_id").isNotNull()).select(*MERGED_COLUMNS)
+    """The merged line-item table."""
+    return spark.read.parquet(table).select(*MERGED_COLUMNS)
 
 
 def upsert_redelivered_files(
-    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Merge every landed file not yet merged, oldest first, and return the table.
 
     The table holds one row per good line of the latest delivery of each file,
     partitioned by ``usage_date``; bad lines of merged deliveries go to
-    ``quarantine``. ``checkpoint`` keeps the stream's progress between runs.
+    ``quarantine``. ``checkpoint`` keeps the stream's progress between runs, and
+    ``<table>-deliveries`` the deliveries seen.
     """
     if not spark.sparkContext.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -115,7 +80,7 @@ def upsert_redelivered_files(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, batch, batch_id, table, quarantine)
+        _merge_batch(spark, batch, batch_id, table, quarantine, f"{table}-deliveries")
 
     query = (
         stream.writeStream.foreachBatch(handle)

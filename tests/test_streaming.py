@@ -38,11 +38,11 @@ def test_refresh_equals_batch_after_restart(spark, sf0001):
     lines = read_table(spark, sf0001, "landing_lines")
     build_start_state(spark, resource_billing(spark, sf0001), paths, rescore=True)
     _land(spark, lines, landing, 4, 0, 2)
-    run_landing_stream(spark, landing, paths, rescore=True)
+    run_landing_stream(spark, landing, paths, rescore=True, max_files_per_trigger=1)
     # Stop, more files land, run again: only the new files are processed.
     _land(spark, lines, landing, 4, 2, 4)
-    run_landing_stream(spark, landing, paths, rescore=True)
-    run_landing_stream(spark, landing, paths, rescore=True)
+    run_landing_stream(spark, landing, paths, rescore=True, max_files_per_trigger=1)
+    run_landing_stream(spark, landing, paths, rescore=True, max_files_per_trigger=1)
     want_daily = daily_cost_by_service(_all_items(spark, sf0001))
     assert_same_rows(spark_rows(read_daily(spark, paths)), spark_rows(want_daily))
     assert_same_rows(spark_rows(read_scored(spark, paths)), spark_rows(detect_anomalies(want_daily)))
