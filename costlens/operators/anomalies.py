@@ -57,8 +57,10 @@ def series_window(order: Sequence[str] = SERIES_ORDER) -> Window:
 
 
 _UNIT = 10_000  # money held as integer counts of 0.0001
-# Below this many units a difference times 10^4 still fits a long.
-_LONG_SAFE = 900_000_000_000_000
+# A four-place amount of any size.
+_EXACT = "decimal(28,4)"
+# Baselines of amounts below this are exact in 64-bit arithmetic; larger ones use decimals.
+_ORDINARY = 40_000_000_000
 
 
 def _units(c: Column) -> Column:
@@ -79,10 +81,10 @@ def _from_units(u: Column, places: int = 4) -> Column:
 
 
 def trailing_sum_count(daily: DataFrame, rows: int = 7, order: Sequence[str] = SERIES_ORDER) -> tuple[Column, Column]:
-    """Sum (in 0.0001 units) and count of the non-NULL net costs of the up to
-    ``rows`` preceding rows of the series; their quotient is the exact mean."""
+    """Sum and count of the non-NULL net costs of the up to ``rows`` preceding
+    rows of the series; their quotient is the exact mean."""
     w = series_window([c for c in order if c in daily.columns]).rowsBetween(-rows, -1)
-    net = _units(F.col("net_cost"))
+    net = F.col("net_cost").cast(_EXACT)
     return F.sum(net).over(w), F.count(net).over(w)
 
 
@@ -93,12 +95,10 @@ def percentage_increase(diff: Column, baseline: Column) -> Column:
 
 
 def _percentage_units(diff_u: Column, base_u: Column) -> Column:
-    # round(100 * diff / base, 2) in units of 0.01, exact: long arithmetic when
-    # the difference is small enough, the decimal path otherwise.
+    # round(100 * diff / base, 2), exact in long arithmetic for ordinary amounts.
     sign = F.when(base_u < 0, F.lit(-1)).otherwise(F.lit(1))
-    fast = _div_half_away(diff_u * F.lit(_UNIT) * sign, F.abs(base_u))
-    exact = percentage_increase(_from_units(diff_u), _from_units(base_u))
-    return F.when(base_u != 0, F.when(F.abs(diff_u) < F.lit(_LONG_SAFE), _from_units(fast, 2)).otherwise(exact))
+    pct = _div_half_away(diff_u * F.lit(_UNIT) * sign, F.abs(base_u))
+    return F.when(base_u != 0, _from_units(pct, 2))
 
 
 def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amount: float = 20.0) -> Column:
@@ -107,9 +107,9 @@ def is_anomaly(diff: Column, baseline: Column, min_ratio: float = 1.0, min_amoun
 
     ``diff / baseline >= r`` is tested without dividing, on exact decimals:
     ``diff >= r * baseline`` for a positive baseline, ``diff <= r * baseline``
-    for a negative one; a zero baseline has no ratio.
+    for a negative one; a zero baseline has no ratio. Inputs are decimals.
     """
-    ratio = F.lit(str(min_ratio)).cast("decimal(20,10)")
+    ratio = F.lit(str(min_ratio)).cast("decimal(12,6)")
     amount = F.lit(str(min_amount)).cast("decimal(30,10)")
     threshold = baseline * ratio
     ratio_ok = ((baseline > 0) & (diff >= threshold)) | ((baseline < 0) & (diff <= threshold))
@@ -130,29 +130,37 @@ def _is_anomaly_units(diff_u: Column, base_u: Column, min_ratio: float, min_amou
 
 
 def rounded_baseline(total: Column, count: Column) -> dict[str, Column]:
-    """Rounded baseline and difference, in 0.0001 units, from the sum (units)
-    and count of the baseline rows. The mean ``total / count`` is never
-    materialised: the baseline rounds it and the difference rounds
-    ``(net * count - total) / count``, both exactly in long arithmetic."""
-    net = _units(F.col("net_cost"))
-    has = count > 0
+    """Rounded baseline and difference from the sum and count of the baseline
+    rows. The mean ``total / count`` is never materialised: the baseline rounds
+    it and the difference rounds ``(net * count - total) / count``.
+
+    Ordinary amounts give ``_base_u`` and ``_diff_u``, longs in 0.0001 units;
+    amounts too large for that give the decimals ``_base`` and ``_diff``, by the
+    same rounding. The other two are NULL."""
+    net = F.col("net_cost").cast(_EXACT)
+    small = lambda c: F.coalesce(F.abs(c) < F.lit(_ORDINARY), F.lit(True))
+    ordinary = small(total) & small(net)
+    fast, wide = (count > 0) & ordinary, (count > 0) & ~ordinary
     return {
-        "_base_u": F.when(has, _div_half_away(total, count)),
-        "_diff_u": F.when(has, _div_half_away(net * count - total, count)),
+        "_base_u": F.when(fast, _div_half_away(_units(total), count)),
+        "_diff_u": F.when(fast, _div_half_away(_units(net) * count - _units(total), count)),
+        "_base": F.when(wide, round_div(total, count, 4, scale=4)),
+        "_diff": F.when(wide, round_div(net * count - total, count, 4, scale=4)),
     }
 
 
 def score_columns(min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
-    """Published scores from the ``_base_u`` and ``_diff_u`` columns.
+    """Published scores from the columns of :func:`rounded_baseline`.
 
     They are computed in their own projection first, so these columns refer
     to them instead of repeating their expressions."""
-    base_u, diff_u = F.col("_base_u"), F.col("_diff_u")
+    base_u, diff_u, base, diff = (F.col(c) for c in ("_base_u", "_diff_u", "_base", "_diff"))
+    wide_flag = is_anomaly(diff, base, min_ratio, min_amount)
     return {
-        "avg_cost_past_7_days": to_double(_from_units(base_u)),
-        "cost_difference": to_double(_from_units(diff_u)),
-        "percentage_increase": to_double(_percentage_units(diff_u, base_u)),
-        "is_anomaly": _is_anomaly_units(diff_u, base_u, min_ratio, min_amount),
+        "avg_cost_past_7_days": to_double(F.coalesce(_from_units(base_u), base)),
+        "cost_difference": to_double(F.coalesce(_from_units(diff_u), diff)),
+        "percentage_increase": to_double(F.coalesce(_percentage_units(diff_u, base_u), percentage_increase(diff, base))),
+        "is_anomaly": F.when(base.isNotNull(), wide_flag).otherwise(_is_anomaly_units(diff_u, base_u, min_ratio, min_amount)),
     }
 
 
@@ -164,9 +172,9 @@ def detect_anomalies(
     Input: the daily cost view (:func:`costlens.operators.costs.daily_cost_by_service`).
     Output columns: ``usage_date, project_id, project_name, service_description,
     net_cost, avg_cost_past_7_days, cost_difference, percentage_increase,
-    is_anomaly``; currency is dropped. Scores are exact: money is held as long
-    counts of 0.0001 (daily amounts up to 10^14), so the window and the
-    rounding run as generated code on primitive longs.
+    is_anomaly``; currency is dropped. Scores are exact for amounts of any size:
+    ordinary ones are rounded and compared as long counts of 0.0001, larger ones
+    as decimals.
     """
     total, count = trailing_sum_count(daily, rows)
     scored = daily.select(
@@ -213,7 +221,7 @@ def calendar_day_anomalies(
         .orderBy(F.unix_date("usage_date"))
         .rangeBetween(-days, -1)
     )
-    net = _units(F.col("net_cost"))
+    net = F.col("net_cost").cast(_EXACT)
     scored = dated.select(
         "usage_date", "project_id", "project_name", "service_description", "net_cost",
         F.sum(net).over(w).alias("_total"),
@@ -280,16 +288,16 @@ def threshold_sweep(
     Every pair is one conditional count in a single pass: one aggregate per
     series (partial aggregation first), then one global aggregate over series.
     """
-    diff = _units(F.col("cost_difference"))
-    base = _units(F.col("avg_cost_past_7_days"))
+    diff = F.col("cost_difference").cast(_EXACT)
+    base = F.col("avg_cost_past_7_days").cast(_EXACT)
     red = F.col("percentage_increase") > critical_pct
     per_series = scored.groupBy(*SERIES).agg(
         *[
-            F.count(F.when(_is_anomaly_units(diff, base, r, a), 1)).alias(f"_n{i}")
+            F.count(F.when(is_anomaly(diff, base, r, a), 1)).alias(f"_n{i}")
             for i, (r, a) in enumerate(pairs)
         ],
         *[
-            F.count(F.when(_is_anomaly_units(diff, base, r, a) & red, 1)).alias(f"_r{i}")
+            F.count(F.when(is_anomaly(diff, base, r, a) & red, 1)).alias(f"_r{i}")
             for i, (r, a) in enumerate(pairs)
         ],
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from costlens.operators import anomalies
 from costlens.operators.alerts import alert_severity
 from costlens.operators.anomalies import detect_anomalies, flagged_anomalies
 from costlens.operators.costs import daily_cost_by_service
@@ -79,3 +80,18 @@ def test_future_rows_never_change_past_scores(spark):
     full = detect_anomalies(daily_cost_by_service(series(spark, nets))).orderBy("usage_date").collect()
     head = detect_anomalies(daily_cost_by_service(series(spark, nets[:5]))).orderBy("usage_date").collect()
     assert full[:5] == head
+
+
+def test_amounts_beyond_long_arithmetic_score_alike(spark):
+    big = 2.0**50  # above 10^15, and exact as a double
+    last, scored = _last(spark, [big, big, 3 * big])
+    assert (last.avg_cost_past_7_days, last.cost_difference, last.percentage_increase, last.is_anomaly) == (big, 2 * big, 200.0, True)
+    assert [r.is_anomaly for r in scored.orderBy("usage_date").collect()] == [False, False, True]
+
+
+def test_long_and_decimal_scores_agree(spark, monkeypatch):
+    nets = [10, -3.3333, 0.0001, 40.5, 7, None, 29.9999, 100.00005, 12, 55.5555, 0, 70]
+    daily = daily_cost_by_service(series(spark, nets))
+    fast = detect_anomalies(daily).orderBy("usage_date").collect()
+    monkeypatch.setattr(anomalies, "_ORDINARY", 0)  # every amount takes the decimal way
+    assert detect_anomalies(daily).orderBy("usage_date").collect() == fast
