@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(_days(ts))
 
 
+def utc_month(month: str, later: int = 0) -> Column:
+    """The instant at which the month ``later`` months after ``month`` (``yyyy-MM``)
+    begins in UTC, as a literal that filters can carry into a scan."""
+    year, number = divmod(int(month[:4]) * 12 + int(month[5:7]) - 1 + later, 12)
+    return F.lit(_dt.datetime(year, number + 1, 1, tzinfo=_dt.timezone.utc))
+
+
 def month_start(d: Column | str) -> Column:
     """First day of the calendar month of a date."""
     d = F.col(d) if isinstance(d, str) else d

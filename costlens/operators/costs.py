@@ -230,35 +230,29 @@ def credit_savings_by_type(billing: DataFrame) -> DataFrame:
 def credit_coverage_by_project(billing: DataFrame) -> DataFrame:
     """Share of each project's monthly gross cost covered by each credit type.
 
-    Gross cost per (month, project, currency) and credit amounts per credit
-    type come from two partially aggregated group-bys over one scan; the two
-    aggregates (one row per group each) are joined on their keys, NULL
-    matching NULL. ``coverage_pct`` is ``-100 * credit_amount / gross_cost``
-    on the rounded values, to 2 places; NULL when gross is NULL or 0.
+    Each line item gives one record for its cost and one for each credit, so one
+    partially aggregated group-by over one scan sums both. A window over those few
+    sums then sets each credit beside its gross cost. ``coverage_pct`` is
+    ``-100 * credit_amount / gross_cost`` on the rounded values, to 2 places; NULL
+    when gross is NULL or 0.
     """
     keys = ["month", "project_id", "currency"]
-    rows = billing.select(
-        month_start(utc_date("usage_start_time")).alias("month"),
-        F.col("project.id").alias("project_id"),
-        F.col("currency"),
-        money("cost").alias("_gross"),
-        F.col("credits"),
+    record = lambda is_cost, kind, amount: F.struct(F.lit(is_cost).alias("is_cost"), kind.alias("credit_type"), amount.alias("amount"))
+    records = F.concat(
+        F.array(record(True, F.lit(None).cast("string"), F.col("cost"))),
+        F.coalesce(F.transform("credits", lambda e: record(False, e.getField("type"), e.getField("amount"))), F.array()),
     )
-    gross = rows.groupBy(*keys).agg(F.round(F.sum("_gross"), 4).alias("_g"))
-    entries = rows.select(
-        *keys, F.explode(F.transform("credits", lambda e: F.struct(e.getField("type").alias("t"), e.getField("amount").alias("a")))).alias("_e")
-    )
-    credits = entries.groupBy(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_e.t").alias("credit_type")).agg(
-        F.round(F.sum(money(F.col("_e.a"))), 4).alias("_c")
+    rows = billing.select(
+        month_start(utc_date("usage_start_time")).alias("month"), F.col("project.id").alias("project_id"), "currency", F.inline(records)
     )
-    cond = [gross[k].eqNullSafe(credits[f"_c_{k}"]) for k in keys]
-    joined = credits.join(gross, cond, "inner")
-    return joined.select(
-        *[F.col(f"_c_{k}").alias(k) for k in keys],
+    sums = rows.groupBy(*keys, "is_cost", "credit_type").agg(F.round(F.sum(money("amount")), 4).alias("_sum"))
+    gross = F.max(F.when(F.col("is_cost"), F.col("_sum"))).over(Window.partitionBy(*keys))
+    return sums.withColumn("_gross", gross).where(~F.col("is_cost")).select(
+        *keys,
         "credit_type",
-        to_double(F.col("_g")).alias("gross_cost"),
-        to_double(F.col("_c")).alias("credit_amount"),
-        to_double(round_div(-100 * F.col("_c"), F.col("_g"), 2)).alias("coverage_pct"),
+        to_double(F.col("_gross")).alias("gross_cost"),
+        to_double(F.col("_sum")).alias("credit_amount"),
+        to_double(round_div(-100 * F.col("_sum"), F.col("_gross"), 2)).alias("coverage_pct"),
     )
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.dates import utc_date, week_start
+from costlens.functions.dates import utc_date, utc_month, week_start
 from costlens.functions.money import AMOUNT4, money, round_div, to_double
 from costlens.functions.billing import credit_total
 from costlens.operators.anomalies import SCORED_COLUMNS, severity
@@ -152,21 +154,23 @@ def top_cost_growth_services(
     """The ``k`` (project, service, currency) series whose net cost grew most
     from ``month_a`` to ``month_b`` (``yyyy-MM``).
 
-    Both months come from one scan with a date-range filter; the month totals
-    are a conditional aggregate, and the top ``k`` is a global top-k.
+    Both months come from one scan that skips row groups outside them; the month
+    totals are a conditional aggregate, and the top ``k`` is a global top-k.
     """
     a = F.to_date(F.lit(month_a + "-01"))
     b = F.to_date(F.lit(month_b + "-01"))
     d = utc_date("usage_start_time")
     m = F.trunc(d, "month")
-    rows = billing.select(
+    start = F.col("usage_start_time")
+    in_months = reduce(or_, [(start >= utc_month(x)) & (start < utc_month(x, 1)) for x in (month_a, month_b)])
+    rows = billing.where(in_months).select(
         F.col("project.id").alias("project_id"),
         F.col("service.description").alias("service_description"),
         F.col("currency"),
         m.alias("_month"),
         money("cost").alias("_gross"),
         credit_total("credits").alias("_credits"),
-    ).where(F.col("_month").isin(a, b))
+    )
 
     def month_net(month: Column) -> Column:
         g = F.sum(F.when(F.col("_month") == month, F.col("_gross")))

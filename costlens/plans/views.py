@@ -28,20 +28,16 @@ def anomaly_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_views(billing: DataFrame, namespace: str = "") -> dict[str, str]:
-    """Create or replace the daily, governance and anomaly views as temporary
-    views named ``<namespace>_<view>`` (or ``<view>`` without a namespace), so
-    SQL users and dashboards can query them by name. The anomaly view is
+    """Create or replace the daily, governance and anomaly views under the names
+    ``global_temp.<namespace>_<view>`` (or ``global_temp.<view>`` without a
+    namespace). Every session of the Spark application can query them, so SQL users
+    and dashboards that share a cluster see the same views. The anomaly view is
     stacked on the daily one. Returns the registered names."""
-    prefix = f"{namespace}_" if namespace else ""
+    names = {v: f"{namespace}_{v}" if namespace else v for v in VIEW_NAMES}
     daily = _daily(billing)
-    names = {v: prefix + v for v in VIEW_NAMES}
-    daily.createOrReplaceTempView(names["v_daily_cost_by_service"])
-    _governance(billing).createOrReplaceTempView(names["v_cost_by_project_and_env"])
-    spark = billing.sparkSession
-    detect_anomalies(spark.table(names["v_daily_cost_by_service"])).createOrReplaceTempView(
-        names["v_cost_anomalies_detection"]
-    )
-    return names
+    for view, table in zip(VIEW_NAMES, (daily, _governance(billing), detect_anomalies(daily))):
+        table.createOrReplaceGlobalTempView(names[view])
+    return {view: f"global_temp.{name}" for view, name in names.items()}
 
 
 def publish_cost_views(spark: SparkSession, data_dir: str, namespace: str = "costlens") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,13 +87,9 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of the latest delivery of each landed file.
 
     A delivery is the set of lines sharing ``file_name`` and ``arrived_at``; a
-    redelivered file replaces its earlier copies entirely. One shuffle by file
-    name brings each file's deliveries together; a file is bounded in size, so
-    no task holds more than one file's lines per file.
+    redelivered file replaces its earlier copies entirely. The latest arrival of
+    each file is aggregated first, one small row a file, and lines are kept by a
+    semi-join with those, so no task sorts or buffers the bodies of a file.
     """
-    w = Window.partitionBy("file_name")
-    return (
-        lines.withColumn("_latest", F.max("arrived_at").over(w))
-        .where(F.col("arrived_at") == F.col("_latest"))
-        .drop("_latest")
-    )
+    latest = lines.groupBy(F.col("file_name").alias("_file")).agg(F.max("arrived_at").alias("_latest"))
+    return lines.join(latest, F.col("file_name").eqNullSafe(F.col("_file")) & (F.col("arrived_at") == F.col("_latest")), "left_semi")

@@ -7,10 +7,12 @@ import os
 import tempfile
 
 from costlens.plans import batch
+from costlens.plans.views import register_views
 from costlens.sources.jsonl import write_billing
 from costlens.sources.schema import BILLING_FIELDS
 from costlens.sources.tables import resource_billing
 from tests.compare import assert_same_rows, spark_rows
+from tests.rows import series
 
 
 def _plan(df) -> str:
@@ -57,3 +59,18 @@ def test_day_partitioned_table_round_trip(spark, sf0001):
     assert_same_rows(spark_rows(back.select(*BILLING_FIELDS)), spark_rows(billing))
     pruned = _plan(back.where("usage_date = DATE'2026-03-01'").select("cost"))
     assert "PartitionFilters: [isnotnull(usage_date" in pruned
+
+
+def test_growth_and_coverage_scan_once_and_prune(spark, sf0001):
+    growth = _formatted(batch.top_cost_growth_services(spark, sf0001))
+    assert "GreaterThanOrEqual(usage_start_time" in growth.split("PushedFilters: ")[1].split("\n")[0]
+    assert _plan(batch.credit_coverage_by_project(spark, sf0001)).count("FileScan parquet") == 1
+
+
+def test_other_sessions_read_the_published_views(spark):
+    names = register_views(series(spark, [10, 40]), "shared")
+    other = spark.newSession()
+    read = lambda view: other.table(names[view]).orderBy("usage_date").collect()
+    assert [r.net_cost for r in read("v_daily_cost_by_service")] == [10, 40]
+    assert [r.environment for r in read("v_cost_by_project_and_env")] == ["unallocated", "unallocated"]
+    assert [r.is_anomaly for r in read("v_cost_anomalies_detection")] == [False, True]
