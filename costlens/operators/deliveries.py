@@ -1,4 +1,4 @@
-"""Health of alert deliveries, from the log of alerts sent to chat channels."""
+"""Deliveries: of alerts to chat channels, and of billing files that replace earlier ones."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.dates import utc_date
+from costlens.functions.money import to_double
 from costlens.operators.alerts import ALERT_KEYS
+from costlens.operators.budgets import net_cost
 
 
 def failed_alert_deliveries(sent: DataFrame) -> DataFrame:
@@ -51,3 +53,38 @@ def undelivered_alerts(sent: DataFrame) -> DataFrame:
         .where(F.col("_delivered") == 0)
         .drop("_delivered")
     )
+
+
+def redelivery_restatements(parsed: DataFrame) -> DataFrame:
+    """What each redelivered billing file changes against the delivery before it, by
+    day, project, service and currency, from parsed landed lines.
+
+    Every delivery counts once as the new one and once as the previous one of its
+    successor, so one aggregation compares them. Only good lines are summed, but a
+    delivery of bad lines alone still replaces the earlier one.
+    """
+    in_time = Window.partitionBy("file_name").orderBy("arrived_at")  # one row for each delivery
+    deliveries = parsed.select("file_name", "arrived_at").distinct().withColumns(
+        {"first": F.row_number().over(in_time) == 1, "next": F.lead("arrived_at").over(in_time)}
+    )
+    keys = {
+        "usage_date": F.col("usage_date"), "project_id": F.col("project.id"),
+        "service_description": F.col("service.description"), "currency": F.col("currency"),
+    }
+    sums = parsed.where("line_status = 'good'").select(
+        "file_name", "arrived_at", *[c.alias(name) for name, c in keys.items()], net_cost().alias("net")
+    ).groupBy("file_name", "arrived_at", *keys).agg(F.count("*").alias("n"), F.sum("net").alias("net"))
+    sides = F.array(
+        F.struct(F.when(~F.col("first"), F.col("arrived_at")).alias("at"), F.lit(True).alias("now")),
+        F.struct(F.col("next").alias("at"), F.lit(False).alias("now")),
+    )
+    each = sums.join(deliveries, ["file_name", "arrived_at"]).select("file_name", *keys, "n", "net", F.inline(sides)).where("at is not null")
+    side = lambda now, name: F.coalesce(F.sum(F.when(F.col("now") == now, F.col(name))), F.lit(0))
+    compared = each.groupBy("file_name", F.col("at").alias("arrived_at"), *keys).agg(
+        side(False, "n").alias("previous_lines"), side(True, "n").alias("lines"),
+        F.round(side(False, "net"), 4).alias("before"), F.round(side(True, "net"), 4).alias("after"),
+    )
+    return compared.where("previous_lines <> lines or before <> after").select(
+        "file_name", "arrived_at", *keys, "previous_lines", "lines", to_double(F.col("before")).alias("previous_net_cost"),
+        to_double(F.col("after")).alias("net_cost"), to_double(F.col("after") - F.col("before")).alias("net_cost_change"),
+    )

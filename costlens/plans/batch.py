@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from costlens.operators import alerts as _alerts
 from costlens.operators import anomalies as _anom
+from costlens.operators import budgets as _budgets
+from costlens.operators import chargeback as _charge
 from costlens.operators import costs as _costs
 from costlens.operators import deliveries as _deliv
+from costlens.operators import forecast as _forecast
 from costlens.operators import governance as _gov
+from costlens.operators import incidents as _incidents
 from costlens.operators import line_items as _items
 from costlens.operators import quality as _quality
 from costlens.operators import reports as _reports
@@ -345,3 +349,39 @@ def failed_alert_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def undelivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted series-days never delivered to a channel."""
     return _deliv.undelivered_alerts(read_table(spark, data_dir, "sent_alerts"))
+
+
+# -- budgets, chargeback and forecast ----------------------------------------------
+
+
+def budget_burn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend so far on each day of each budget's month, and the month's cost at this pace."""
+    return _budgets.budget_burn_daily(resource_billing(spark, data_dir), read_table(spark, data_dir, "budgets"))
+
+
+def full_cost_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly bill by cost centre, with unallocated spend spread over the others."""
+    return _charge.full_cost_chargeback(resource_billing(spark, data_dir))
+
+
+def off_hours_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost per project and environment that arises at night and on weekends."""
+    return _charge.off_hours_cost(resource_billing(spark, data_dir))
+
+
+def net_cost_forecast(spark: SparkSession, data_dir: str, month: str = "2026-06") -> DataFrame:
+    """Forecast and actual daily net cost of every project in ``month``."""
+    return _forecast.net_cost_forecast(resource_billing(spark, data_dir), month)
+
+
+# -- incidents and redeliveries ------------------------------------------------------
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged days joined into incidents, with the first alert that reached anyone."""
+    return _incidents.anomaly_incidents(anomaly_view(spark, data_dir), read_table(spark, data_dir, "sent_alerts"))
+
+
+def redelivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose daily costs each redelivered billing file restates, and by how much."""
+    return _deliv.redelivery_restatements(parse_landing_lines(read_table(spark, data_dir, "landing_lines")))

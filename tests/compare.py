@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("billing_export", "landing_lines", "sent_alerts", "allocation_rules")
+TABLES = ("billing_export", "landing_lines", "sent_alerts", "allocation_rules", "budgets")
 
 
 def _norm(v):
