@@ -12,8 +12,9 @@ of the product that can hold a link are computed:
 3. Each column first meets only its foremost document. Documents linked by that are
    joined, and then only pairs between separate groups are left to count. A group of
    thousands of near copies so costs about one pair a document.
-4. Overlaps in the first columns bound the whole overlap; pairs below the size-derived
-   bound go, and the others are counted over whole shingle sets.
+4. Each document's shingles are counted in 256 blocks. The smaller counts of two
+   documents add up to the most that they can share; pairs for which this is below
+   what their sizes require go, and the others are counted over whole shingle sets.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from costlens.llm.components import connected_components
 
 SHINGLE = 5
 BUCKETS = 1 << 16
+BLOCKS, FULL = 256, 255  # FULL stands for that many shingles in a block, or more
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,11 +89,12 @@ def _first_columns(frequencies: np.ndarray, percent: int) -> Callable[[Batches],
             for s in sets:
                 order = np.lexsort((s, frequencies[(s % np.uint64(BUCKETS)).astype(np.int64)]))
                 first.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else s.view(np.int64))
+            blocks = [np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BLOCKS), FULL).astype(np.uint8).tobytes() for s in sets]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(first))],
-                ["doc_id", "n_shingles", "digest", "first"],
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(blocks, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(first))],
+                ["doc_id", "n_shingles", "digest", "blocks", "first"],
             )
     return run
 
@@ -111,6 +114,17 @@ def _overlap(a: str, b: str) -> Column:
     return count(a, b)
 
 
+def _most(a: str, b: str) -> Column:
+    """The most hashes that two sets can share, from their counts by block; NULL if a full block hides it."""
+    @F.pandas_udf("long")
+    def bound(left: pd.Series, right: pd.Series) -> pd.Series:
+        counts = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, BLOCKS) for x in (left, right)]
+        fewer = np.minimum(*counts)
+        return pd.Series(fewer.sum(axis=1, dtype=np.int64)).astype("Int64").mask((fewer == FULL).any(axis=1))
+
+    return bound(a, b)
+
+
 def _required(percent: int) -> Column:
     """The overlap that documents of ``a_n`` and ``b_n`` shingles need to link."""
     return F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent) - 1e-9)
@@ -122,15 +136,14 @@ def _as(df: DataFrame, end: str, *names: str) -> DataFrame:
 
 def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int, small: int = 1_000_000) -> DataFrame:
     """Those of ``pairs`` (a, b, a_n, b_n) that link, by bounded and then whole overlaps."""
-    first = lambda end: rows.select(F.col("doc").alias(end), F.col("first").alias(f"{end}_first"))
-    left = lambda end: F.col(f"{end}_n") - F.size(f"{end}_first")
-    bounded = pairs.join(first("a"), "a").join(first("b"), "b").where(
-        F.size(F.array_intersect("a_first", "b_first")) + F.greatest(left("a"), left("b")) >= _required(percent)
-    )
-    bounded = stored(bounded.select("a", "b", "a_n", "b_n"), "shingle-pairs")
-    ids = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= small else ids
-    sets = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles binary"), "shingle-sets")
+    blocks = lambda end: rows.select(F.col("doc").alias(end), F.col("blocks").alias(f"{end}_blocks"))
+    bounded = pairs.join(blocks("a"), "a").join(blocks("b"), "b").withColumn("most", _most("a_blocks", "b_blocks"))
+    bounded = stored(bounded.where(F.col("most").isNull() | (F.col("most") >= _required(percent))).select("a", "b", "a_n", "b_n"), "shingle-pairs")
+    ids, texts = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), documents.select("doc_id", "text")
+    # The sets are made twice rather than stored: they are larger than their texts.
+    few = ids.count() <= small
+    texts = texts.join(F.broadcast(ids), "doc_id", "left_semi") if few else stored(texts.join(ids, "doc_id", "left_semi"), "shingle-texts")
+    sets = texts.mapInArrow(_whole_sets, "doc_id long, shingles binary")
     whole = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
     return stored(
         bounded.join(whole("a"), "a").join(whole("b"), "b").withColumn("both", _overlap("a_set", "b_set"))
@@ -147,25 +160,23 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     lead to. A NULL or blank text has no shingles and stands alone. Keys are
     expected to be unique; other columns are ignored.
     """
-    table = stored(
-        documents.select("doc_id", "text").mapInArrow(
-            _first_columns(shingle_frequencies(documents), percent), "doc_id long, n_shingles long, digest binary, first array<long>"
-        ), "shingle-rows",
+    table = documents.select("doc_id", "text").mapInArrow(
+        _first_columns(shingle_frequencies(documents), percent), "doc_id long, n_shingles long, digest binary, blocks binary, first array<long>"
     )
-    classes = table.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     rows = stored(
         table.where("digest is not null").groupBy("digest").agg(
-            F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("first").alias("first")
-        ).drop("digest"), "shingle-classes",
+            F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("blocks").alias("blocks"), F.first("first").alias("first")
+        ), "shingle-classes",
     )
+    classes = rows.select("digest", "doc")
 
     # Documents in one band are within the size ratio that a link allows.
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)))
     column = Window.partitionBy("token")
     foremost = Window.partitionBy("token", "band").orderBy("pos", "doc")
     lead = F.first(F.struct("doc", "n", "pos")).over(foremost)
-    columns = rows.select("doc", "n", band.alias("band"), F.posexplode("first").alias("pos", "token"))
-    columns = columns.withColumn("size", F.count("*").over(column)).where("size > 1").withColumn("lead", lead)
+    columns = rows.select("doc", "n", F.posexplode("first").alias("pos", "token"))
+    columns = columns.withColumn("size", F.count("*").over(column)).where("size > 1").withColumn("band", band).withColumn("lead", lead)
     columns = stored(columns.drop("size", "band"), "shingle-columns")
 
     fits = (F.col("a_pos") <= F.col("a_n") - _required(percent)) & (F.col("b_pos") <= F.col("b_n") - _required(percent))
