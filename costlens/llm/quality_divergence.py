@@ -83,7 +83,7 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def judge_quality(
-    documents: DataFrame, carry: list[str], max_class_distance: float = 0.28, max_word_distance: float = 0.6,
+    documents: DataFrame, carry: list[str], max_class_distance: float = 0.28, min_uses: float = 8,
     min_words: int = 50, min_chars: int = 200,
 ) -> DataFrame:
     """The columns ``carry`` of documents with the counts of ``measure``,
@@ -91,10 +91,14 @@ def judge_quality(
 
     ``base_failed`` holds for texts of fewer than 50 words and for texts with more
     than half their words in repeated three-word windows. Other documents are kept
-    unless a distance is above its limit. Histograms of texts with fewer than
-    ``min_words`` words or ``min_chars`` characters say little, so they do not count
-    against a text, nor does an empty reference. NULL texts have no words. Documents
-    without ``lang`` are compared with each other.
+    unless their characters are further than ``max_class_distance`` from their language,
+    or their words at least as far as those of a text with none of its common words.
+
+    Histograms of texts with fewer than ``min_words`` words or ``min_chars`` characters
+    say little, so they do not count against a text, nor does an empty reference. Words
+    count only where the language lets expect ``min_uses`` common ones in a text of that
+    length: with fewer, chance alone takes prose as far. NULL texts have no words.
+    Documents without ``lang`` are compared with each other.
     """
     made = [*carry, "lang"] if "lang" not in carry else carry
     common = F.broadcast(common_words(documents))  # one row for each language code
@@ -108,6 +112,12 @@ def judge_quality(
     reference = counted.groupBy(F.col("lang").alias("of_lang")).agg(
         bins("classes", len(CLASSES) + 2).alias("lang_classes"), F.max(F.size("uses")).alias("n"), bins("uses", 13).alias("lang_uses")
     ).withColumn("lang_uses", F.slice("lang_uses", F.lit(1), F.col("n"))).drop("n")
+    others = F.element_at("lang_uses", -1)
+    unused = F.transform("lang_uses", lambda x, i: (i == F.size("lang_uses") - 1).cast("double"))
+    reference = reference.withColumns({
+        "common_share": 1 - others / F.nullif(F.aggregate("lang_uses", F.lit(0.0), lambda a, b: a + b), F.lit(0.0)),
+        "max_word_distance": divergence(unused, F.col("lang_uses")),
+    })
     judged = counted.join(F.broadcast(reference), F.col("lang").eqNullSafe(F.col("of_lang")), "left").drop("of_lang")
     long_enough = (F.col("n_words") >= min_words) & (F.col("word_chars") >= min_chars)
     doubles = lambda name: F.transform(name, lambda x: x.cast("double"))
@@ -116,6 +126,7 @@ def judge_quality(
         "word_distance": F.when(long_enough, divergence(doubles("uses"), F.col("lang_uses"))),
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
-    far = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
+    strange = (F.col("word_distance") >= F.col("max_word_distance")) & (F.col("n_words") * F.col("common_share") >= min_uses)
+    far = (F.col("class_distance") > max_class_distance) | strange
     judged = judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-    return judged.drop("lang_classes", "lang_uses")
+    return judged.drop("lang_classes", "lang_uses", "common_share", "max_word_distance")

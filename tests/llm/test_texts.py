@@ -115,6 +115,17 @@ def test_quality_keeps_prose_and_drops_symbol_noise(spark):
     assert not kept[99].kept and not kept[99].base_failed and kept[100].base_failed and kept[101].base_failed
 
 
+def test_quality_drops_tables_by_their_words_alone(spark):
+    rng = np.random.default_rng(6)
+    made = lambda n: ["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(n)]
+    prose = lambda: " ".join(w if k % 4 else ("the", "of", "and")[k // 4 % 3] for k, w in enumerate(made(120)))
+    rows = [(i, "en", prose()) for i in range(40)] + [(50, "en", " | ".join(made(60))), (51, "en", "\t".join(made(120)))]
+    rows += [(i, "xx", " ".join(made(60))) for i in range(60, 80)]  # a language in which hardly a word occurs twice
+    judged = quality_divergence.judge_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), ["doc_id"]).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {50, 51}
+    assert not any(r.base_failed or r.class_distance > 0.28 for r in judged)
+
+
 def test_languages_of_unseen_texts(spark):
     word = {"en": "the and with from this that have which would there", "de": "der die und nicht eine schon wird durch über auch", "fr": "le les une dans pour avec être cette plus mais"}
     rng = np.random.default_rng(2)
