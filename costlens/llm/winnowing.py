@@ -3,7 +3,8 @@
 Every run of ``k`` words is hashed, and each window of ``window`` successive
 hashes contributes its smallest one, the rightmost of equal ones. Two texts that
 share a passage of ``k + window - 1`` words therefore share a hash, wherever the
-passage stands, and positions say where.
+passage stands, and positions say where. By default six words are enough, so that
+short texts share hashes too.
 
 A hash and its position travel in one long: 33 bits of the hash above 30 bits
 that count down with the position, so the smaller long is the smaller hash and,
@@ -24,7 +25,7 @@ POSITION_BITS = 30
 LAST = (1 << POSITION_BITS) - 1
 
 
-def winnow(text: Column | str, k: int = 5, window: int = 16) -> Column:
+def winnow(text: Column | str, k: int = 3, window: int = 4) -> Column:
     """The selected hashes of a text as ``array<struct<hash: long, position: int>>``
     in text order, with the word position at which each run begins.
 
@@ -83,7 +84,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(left, right)) / every)
 
 
-def compare_fingerprints(df: DataFrame, text: str, *others: str, k: int = 5, window: int = 16) -> DataFrame:
+def compare_fingerprints(df: DataFrame, text: str, *others: str, k: int = 3, window: int = 4) -> DataFrame:
     """Add ``fingerprint`` of ``text``, and for each other text column ``NAME`` the
     columns ``NAME_fingerprint`` and ``NAME_likeness`` to the first."""
     names = {text: "fingerprint"} | {x: f"{x}_fingerprint" for x in others}

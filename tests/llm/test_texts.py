@@ -91,6 +91,13 @@ def test_winnowing_equals_the_definition_and_finds_shared_passages(spark):
     assert shared and every[9].some == []
 
 
+def test_six_shared_words_are_found_by_default(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(f"{own('a', i)} {own('p', 6)} {own('b', 9 - i)}", f"{own('c', 7)} {own('p', 6)} {own('d', i)}", own("e", 15)) for i in range(10)]
+    found = winnowing.compare_fingerprints(spark.createDataFrame(rows, "text string, near string, other string"), "text", "near", "other").collect()
+    assert all(r.near_likeness > 0 and r.other_likeness == 0 for r in found)
+
+
 def test_quality_counts_equal_a_plain_version(spark):
     texts = ["a b c a b c a b c", "one two three\n\none two three\n x ", "# $5 & <b> |x|", "", None, "a b c d " * 30, "a a a a", " \n \n"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("common", F.array(F.lit("a"), F.lit("x")))
