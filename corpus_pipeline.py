@@ -31,9 +31,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    others = shingle_join.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows count by themselves, so repeated rows are near duplicates too, and a doc_id
+    may be NULL or stand for several texts. Rows without words are in no group.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "pipeline-rows")
+    groups = shingle_join.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    moved = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), "pipeline-groups")
+    members = moved.unionByName(moved.select(F.col("group").alias("row"), "group").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = members.join(rows.select("row", "document.doc_id"), "row").groupBy("group").agg(F.min(order).alias("first")).select("first.row")
+    others = members.join(first, "row", "left_anti").select("row")
+    return rows.join(others, "row", "left_anti").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

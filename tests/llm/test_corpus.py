@@ -103,6 +103,14 @@ def test_urls_take_the_longest_rule(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == want
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcde")
+    rows = [(1, a)] * 3 + [(None, b)] * 2 + [(3, a), (3, c), (9, d), (7, d), (None, e), (4, e)]
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert left.columns == ["doc_id", "text"]
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, a), (None, b), (3, c), (7, d), (4, e)} and left.count() == 5
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     left = docs
