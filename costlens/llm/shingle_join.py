@@ -157,8 +157,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents link if the shingles they share are at least ``percent`` of the
     shingles that either has. ``component_id`` is the smallest doc_id that links
-    lead to. A NULL or blank text has no shingles and stands alone. Keys are
-    expected to be unique; other columns are ignored.
+    lead to. The links themselves are not returned: pairs within a group that is
+    already joined are not all counted. A NULL or blank text has no shingles and
+    stands alone. Keys are expected to be unique; other columns are ignored.
     """
     table = documents.select("doc_id", "text").mapInArrow(
         _first_columns(shingle_frequencies(documents), percent), "doc_id long, n_shingles long, digest binary, blocks binary, first array<long>"
