@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import byte_bpe, curve_packing, language_id, ngram_model, quality_divergence, shingle_join, stratified_shards
+from costlens.llm import byte_bpe, curve_packing, language_id, ngram_model, quality_divergence, secret_scan, shingle_join, stratified_shards, token_alignment
 from costlens.llm.word_tokens import tokenizer_folder
 from costlens.sources.tables import read_table
 
@@ -68,3 +68,26 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None =
     ranks = os.path.join(tokenizer_folder(tokenizers), "byte_bpe_50k.tiktoken")
     pieces = curve_packing.pack_documents(read_table(spark, data_dir, "documents"), ranks)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of every document that look like credentials: their number by form, and
+    all of them as ``kind:start:end``."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", secret_scan.find_secrets("text").alias("found"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    formed = F.filter("found", lambda s: s["kind"] != secret_scan.ENTROPY)
+    number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(written(formed), 256).alias("base_sha256"), written(F.col("found")).alias("spans")
+    )
+
+
+def align_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, and how usual
+    those pairs are in all documents."""
+    byte_level, pieces = (os.path.join(tokenizer_folder(tokenizers), name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    counted = token_alignment.count_links(aligned, token_alignment.vocabulary_size(pieces))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
