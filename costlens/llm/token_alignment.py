@@ -29,8 +29,10 @@ from tokenizers import Tokenizer
 from costlens.llm.columns import stored
 
 #: A space between two words.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-MOST_WORDS = 400_000  # aligned words that a worker keeps
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+#: A space that lies beside other white space or at an end, where texts can't be cut.
+WIDE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
+MOST_WORDS = 600_000  # aligned words that a worker keeps
 LINKS_OF_A_PART = 4_000_000
 
 
@@ -42,11 +44,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _within(bounds: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """How many of the sorted places ``at`` lie in each stretch between ``bounds``."""
-    return np.diff(np.searchsorted(at, bounds, side="right"))
-
-
 class Aligner:
     """Aligns the tokens of words and keeps the result of each."""
 
@@ -72,8 +69,7 @@ class Aligner:
         """Stretches of a text that can be tokenized one by one, without the space before each."""
         if not self.apart:
             return [text]
-        found = text.split(" ")
-        return found if all(w and not (w[0].isspace() or w[-1].isspace()) for w in found) else BETWEEN_WORDS.split(text)
+        return BETWEEN_WORDS.split(text) if WIDE_SPACE.search(text) else text.split(" ")
 
     def learn(self, words: Iterable[str]) -> None:
         """Align the words not yet known. ``known`` has the number of first and second
@@ -82,56 +78,65 @@ class Aligner:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         new = [w for w in set(words) if w not in self.known]
-        plain = [" " + w for w in new]
-        first = self.first.encode_batch(plain, add_special_tokens=False)
-        second = [[(p.id, p.end) for p in x.pieces] for x in self.second.encode(new, return_type="proto", num_threads=1)]
-        first_ids = [x.ids for x in first]
-        whole = []
-        for i, text in enumerate(plain):
-            ends = b"".join(map(self.first_bytes.__getitem__, first_ids[i])), b"".join([self.second_bytes[t] for t, _ in second[i]])
-            if ends[0] == ends[1] == text.encode():
-                whole.append(i)
-            else:
-                self.known[new[i]] = None
-        if whole:
-            found = self._align([plain[i] for i in whole], [first_ids[i] for i in whole], [first[i].offsets for i in whole], [second[i] for i in whole])
-            self.known.update(zip([new[i] for i in whole], found))
-
-    def _align(self, words: list[str], first: list[list[int]], spans: list[list[tuple[int, int]]], second: list[list[tuple[int, int]]]) -> Iterator[tuple]:
-        """Align all words as one text of all their bytes."""
-        text = "".join(words)
-        chars = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)  # first bytes of characters
-        ends = np.cumsum([0, *(len(w) for w in words)])
-        chars = np.append(chars, len(text.encode()))
-        bounds = chars[ends]
-        n_first, n_second = ([*map(len, x)] for x in (first, second))
-
-        a = np.fromiter(chain.from_iterable(first), np.int64)
-        span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2) + np.repeat(ends[:-1], n_first)[:, None]
-        inside = np.append(span[1:, 0] < span[:-1, 1], False)  # the next token begins in the same character
-        a_ends = np.where(inside, np.cumsum(self.first_sizes[a]), chars[span[:, 1]])
-
-        b, stop = np.fromiter(chain.from_iterable(chain.from_iterable(second)), np.int64).reshape(-1, 2).T
-        stop = stop + 1 + np.repeat(bounds[:-1], n_second)  # its spans leave out the added space
-        b_ends = np.where(self.is_byte[b], np.cumsum(self.second_sizes[b]), stop)
+        edged = [w for w in new if not w or w[0].isspace() or w[-1].isspace()] if self.apart else new
+        inner = [*set(new).difference(edged)]
+        lists = [inner[i : i + 64] for i in range(0, len(inner), 64)] + [[w] for w in edged]  # faster than word by word
+        while lists:
+            texts = [" ".join(x) for x in lists]
+            first = self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)
+            first = [(x.ids, x.offsets) for x in first]
+            second = [(x["ids"], x["offsets"]) for x in self.second.encode(texts, return_type="offset_mapping", num_threads=1)]
+            whole, broken = [], []
+            for text, x, a, b in zip(texts, lists, first, second):
+                same = b"".join(map(self.first_bytes.__getitem__, a[0])) == b"".join(map(self.second_bytes.__getitem__, b[0])) == b" " + text.encode()
+                (whole if same else broken).append((x, a, b))
+            if whole:
+                self._align(*zip(*whole))
+            self.known.update((x[0], None) for x, _, _ in broken if len(x) == 1)
+            lists = [[w] for x, _, _ in broken if len(x) > 1 for w in x]
+
+    def _align(self, lists: Iterable[list[str]], first: Iterable[tuple], second: Iterable[tuple]) -> None:
+        """Align lists of words as one text with a space before each word."""
+        words = [*chain.from_iterable(lists)]
+        text = "".join([" " + w for w in words]).encode()
+        chars = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))  # where characters begin
+        ends = np.cumsum([0, *(len(w) + 1 for w in words)])
+        begins = ends[np.cumsum([0, *map(len, lists)])[:-1]]  # the first character of each list
+
+        def tokens(found: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Ids, and the first character and the one after the last of each token."""
+            sizes = [len(ids) for ids, _ in found]
+            spans = np.fromiter(chain.from_iterable(chain.from_iterable(s for _, s in found)), np.int64).reshape(-1, 2)
+            return np.fromiter(chain.from_iterable(ids for ids, _ in found), np.int64), *(spans + np.repeat(begins, sizes)[:, None]).T
+
+        a, start, stop = tokens(first)
+        inside = np.append(start[1:] < stop[:-1], False)  # the next token begins in the same character
+        a_ends = np.where(inside, np.cumsum(self.first_sizes[a]), chars[stop])
+        b, _, stop = tokens(second)
+        stop = np.minimum(stop + 1, len(chars) - 1)  # its spans leave out the space before a list
+        b_ends = np.where(self.is_byte[b], np.cumsum(self.second_sizes[b]), chars[stop])
 
         # Every stretch between two cuts lies in one token of each kind.
-        cuts, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]
+        cuts = np.sort(np.append(a_ends, b_ends), kind="stable")
+        twice = cuts[1:] == cuts[:-1]
+        cuts, common = cuts[np.append(True, ~twice)], cuts[1:][twice]
+        links = (a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]).tobytes()
 
         # Written by group, first tokens before second ones; what follows a token depends on the next one.
-        side = np.append(np.zeros(len(a), np.int64), np.ones(len(b), np.int64))
-        group = np.searchsorted(common, np.append(a_ends, b_ends)) * 2 + side
+        group = np.append(np.searchsorted(common, a_ends) * 2, np.searchsorted(common, b_ends) * 2 + 1)
         order = np.argsort(group, kind="stable")
         group = group[order]
         mark = np.append(np.where(group[1:] == group[:-1], 0, 1 + group[:-1] % 2), 2)
         written = [*map(self.written.__getitem__, (np.append(a, b)[order] * 3 + mark).tolist())]
 
-        n_groups, n_links = _within(bounds, common).tolist(), np.cumsum([0, *_within(bounds, cuts)]).tolist()
-        at = 0
-        for i, (x, y) in enumerate(zip(n_first, n_second)):
-            yield x, y, n_groups[i], "".join(written[at : at + x + y]), links[n_links[i] : n_links[i + 1]].tobytes()
-            at += x + y
+        # How many of each lie before every word.
+        n_a, n_b, n_groups, n_links = (np.searchsorted(x, chars[ends], side="right").tolist() for x in (a_ends, b_ends, common, cuts))
+        for i, word in enumerate(words):
+            x, y = n_a[i] + n_b[i], n_a[i + 1] + n_b[i + 1]
+            self.known[word] = (
+                n_a[i + 1] - n_a[i], n_b[i + 1] - n_b[i], n_groups[i + 1] - n_groups[i],
+                "".join(written[x:y]), links[8 * n_links[i] : 8 * n_links[i + 1]],
+            )
 
 
 @lru_cache(maxsize=1)
