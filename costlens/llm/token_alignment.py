@@ -32,7 +32,7 @@ from costlens.llm.columns import stored
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 #: A space that lies beside other white space or at an end, where texts can't be cut.
 WIDE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
-MOST_WORDS = 600_000  # aligned words that a worker keeps
+MOST_WORDS = 300_000  # aligned words that a worker keeps
 LINKS_OF_A_PART = 4_000_000
 
 
