@@ -11,6 +11,7 @@ from costlens.functions.money import (
 from costlens.functions.dates import utc_date, month_start, week_start, utc_iso_text
 from costlens.functions.billing import credit_total, first_label_value, matching_label_values
 from costlens.functions.text import fixed_decimals
+from costlens.functions.binding import let
 
 __all__ = [
     "MONEY",
@@ -27,4 +28,5 @@ __all__ = [
     "first_label_value",
     "matching_label_values",
     "fixed_decimals",
+    "let",
 ]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.functions.binding import let
 from costlens.functions.money import round_div, to_double
 
 SERIES = ("project_id", "service_description")
@@ -129,39 +130,47 @@ def _is_anomaly_units(diff_u: Column, base_u: Column, min_ratio: float, min_amou
     return F.coalesce(cond, F.lit(False))
 
 
-def rounded_baseline(total: Column, count: Column) -> dict[str, Column]:
+def _rounded_baseline(net: Column, total: Column, count: Column) -> Column:
     """Rounded baseline and difference from the sum and count of the baseline
     rows. The mean ``total / count`` is never materialised: the baseline rounds
     it and the difference rounds ``(net * count - total) / count``.
 
-    Ordinary amounts give ``_base_u`` and ``_diff_u``, longs in 0.0001 units;
-    amounts too large for that give the decimals ``_base`` and ``_diff``, by the
+    Ordinary amounts give ``base_u`` and ``diff_u``, longs in 0.0001 units;
+    amounts too large for that give the decimals ``base`` and ``diff``, by the
     same rounding. The other two are NULL."""
-    net = F.col("net_cost").cast(_EXACT)
     small = lambda c: F.coalesce(F.abs(c) < F.lit(_ORDINARY), F.lit(True))
     ordinary = small(total) & small(net)
     fast, wide = (count > 0) & ordinary, (count > 0) & ~ordinary
-    return {
-        "_base_u": F.when(fast, _div_half_away(_units(total), count)),
-        "_diff_u": F.when(fast, _div_half_away(_units(net) * count - _units(total), count)),
-        "_base": F.when(wide, round_div(total, count, 4, scale=4)),
-        "_diff": F.when(wide, round_div(net * count - total, count, 4, scale=4)),
-    }
+    return F.struct(
+        F.when(fast, _div_half_away(_units(total), count)).alias("base_u"),
+        F.when(fast, _div_half_away(_units(net) * count - _units(total), count)).alias("diff_u"),
+        F.when(wide, round_div(total, count, 4, scale=4)).alias("base"),
+        F.when(wide, round_div(net * count - total, count, 4, scale=4)).alias("diff"),
+    )
+
 
+def _with_scores(daily: DataFrame, total: Column, count: Column, min_ratio: float, min_amount: float) -> DataFrame:
+    """The scored columns from the sum and count of each row's baseline.
 
-def score_columns(min_ratio: float = 1.0, min_amount: float = 20.0) -> dict[str, Column]:
-    """Published scores from the columns of :func:`rounded_baseline`.
+    Every intermediate value is bound once, so a filter on a score stays as short as
+    the score itself when it is pushed below the projection."""
+    def publish(r: Column) -> Column:
+        base_u, diff_u, base, diff = (r[c] for c in ("base_u", "diff_u", "base", "diff"))
+        return F.struct(
+            to_double(F.coalesce(_from_units(base_u), base)).alias("avg_cost_past_7_days"),
+            to_double(F.coalesce(_from_units(diff_u), diff)).alias("cost_difference"),
+            to_double(F.coalesce(_percentage_units(diff_u, base_u), percentage_increase(diff, base))).alias("percentage_increase"),
+        )
 
-    They are computed in their own projection first, so these columns refer
-    to them instead of repeating their expressions."""
-    base_u, diff_u, base, diff = (F.col(c) for c in ("_base_u", "_diff_u", "_base", "_diff"))
-    wide_flag = is_anomaly(diff, base, min_ratio, min_amount)
-    return {
-        "avg_cost_past_7_days": to_double(F.coalesce(_from_units(base_u), base)),
-        "cost_difference": to_double(F.coalesce(_from_units(diff_u), diff)),
-        "percentage_increase": to_double(F.coalesce(_percentage_units(diff_u, base_u), percentage_increase(diff, base))),
-        "is_anomaly": F.when(base.isNotNull(), wide_flag).otherwise(_is_anomaly_units(diff_u, base_u, min_ratio, min_amount)),
-    }
+    def flag(r: Column) -> Column:
+        wide = is_anomaly(r["diff"], r["base"], min_ratio, min_amount)
+        return F.when(r["base"].isNotNull(), wide).otherwise(_is_anomaly_units(r["diff_u"], r["base_u"], min_ratio, min_amount))
+
+    baseline = F.struct(F.col("net_cost").cast(_EXACT).alias("net"), F.col("_total").alias("total"), F.col("_count").alias("count"))
+    rounded = let(baseline, lambda b: _rounded_baseline(b["net"], b["total"], b["count"]))
+    scored = daily.withColumns({"_total": total, "_count": count})
+    scored = scored.withColumns({"_scores": let(rounded, publish), "is_anomaly": let(rounded, flag)})
+    return scored.select("usage_date", "project_id", "project_name", "service_description", "net_cost", "_scores.*", "is_anomaly").select(*SCORED_COLUMNS)
 
 
 def detect_anomalies(
@@ -176,14 +185,7 @@ def detect_anomalies(
     ordinary ones are rounded and compared as long counts of 0.0001, larger ones
     as decimals.
     """
-    total, count = trailing_sum_count(daily, rows)
-    scored = daily.select(
-        "usage_date", "project_id", "project_name", "service_description", "currency", "net_cost",
-        total.alias("_total"),
-        count.alias("_count"),
-    )
-    staged = scored.withColumns(rounded_baseline(F.col("_total"), F.col("_count")))
-    return staged.withColumns(score_columns(min_ratio, min_amount)).select(*SCORED_COLUMNS)
+    return _with_scores(daily, *trailing_sum_count(daily, rows), min_ratio, min_amount)
 
 
 def flagged_anomalies(scored: DataFrame) -> DataFrame:
@@ -222,13 +224,7 @@ def calendar_day_anomalies(
         .rangeBetween(-days, -1)
     )
     net = F.col("net_cost").cast(_EXACT)
-    scored = dated.select(
-        "usage_date", "project_id", "project_name", "service_description", "net_cost",
-        F.sum(net).over(w).alias("_total"),
-        F.count(net).over(w).alias("_count"),
-    )
-    staged = scored.withColumns(rounded_baseline(F.col("_total"), F.col("_count")))
-    return staged.withColumns(score_columns(min_ratio, min_amount)).select(*SCORED_COLUMNS)
+    return _with_scores(dated, F.sum(net).over(w), F.count(net).over(w), min_ratio, min_amount)
 
 
 def severity(pct: Column, critical_pct: float = 200.0) -> Column:

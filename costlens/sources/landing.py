@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlens.functions.binding import let
 from costlens.functions.dates import utc_date
 from costlens.sources.schema import BILLING_FIELDS, BILLING_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _TIMES = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)]
-_TEXTS = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-_NESTED = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))]
 # Times are read as text first, since the JSON reader also takes numbers and partial times.
 _LINE = T.StructType([T.StructField(f.name, T.StringType() if f.name in _TIMES else f.dataType) for f in BILLING_SCHEMA.fields])
 _PARSE_SCHEMA = T.StructType([T.StructField("lines", T.ArrayType(_LINE)), T.StructField(_CORRUPT, T.StringType())])
@@ -34,17 +33,52 @@ _PARSE_OPTIONS = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
 _INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)$"
-# A text field of a nested record that was sent as another type.
-_NOT_TEXT = r"\b(id|description|name|key|value|unit|pricing_unit|type|full_name): (?!STRING|VOID)"
 
 
-def _sent_as_text(record: Column) -> Column:
-    """Whether all declared text fields that are present hold text; the JSON
+def _as_sent(t: T.DataType) -> str | None:
+    """The declared type with its text fields left as they were sent, and without
+    fields that hold no text."""
+    if isinstance(t, T.ArrayType):
+        inner = _as_sent(t.elementType)
+        return inner and f"array<{inner}>"
+    if isinstance(t, T.StructType):
+        fields = {f.name: _as_sent(f.dataType) for f in t.fields}
+        return f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items() if kind)}>"
+    return "variant" if isinstance(t, T.StringType) else None
+
+
+def _not_text(sent: Column, t: T.DataType) -> Column:
+    """Whether a declared text field that is present holds something else. The JSON
     reader alone would turn numbers and objects into text."""
-    sent = lambda name: F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
-    wrong = [F.coalesce(~sent(name).isin("STRING", "VOID"), F.lit(False)) for name in _TEXTS]
-    wrong += [F.coalesce(sent(name).rlike(_NOT_TEXT), F.lit(False)) for name in _NESTED]
-    return ~reduce(or_, wrong)
+    if isinstance(t, T.ArrayType):
+        return F.coalesce(F.exists(sent, lambda x: _not_text(x, t.elementType)), F.lit(False))
+    if isinstance(t, T.StructType):
+        return reduce(or_, [_not_text(sent[f.name], f.dataType) for f in t.fields if _as_sent(f.dataType)])
+    return F.coalesce(~F.schema_of_variant(sent).isin("STRING", "VOID"), F.lit(False))
+
+
+def _read_line(body: Column) -> Column:
+    """``line_status`` and the billing fields of one landed line, as a struct."""
+    # Inside an array, text after the object or a second object no longer goes unseen.
+    parsed = F.from_json(F.concat(F.lit('{"lines":['), body, F.lit("]}")), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    sent = F.try_variant_get(F.try_parse_json(body), "$", _as_sent(BILLING_SCHEMA))
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in BILLING_SCHEMA.fields]
+    empty = lambda status: F.struct(F.lit(status).alias("line_status"), *nothing)
+
+    def judge(line: Column) -> Column:
+        parsed, record = line["parsed"], F.get(line["parsed"]["lines"], F.lit(0))
+        times_fit = reduce(and_, [
+            record[t].isNull() | (record[t].rlike(_INSTANT) & F.try_to_timestamp(record[t]).isNotNull()) for t in _TIMES
+        ])
+        one_object = parsed[_CORRUPT].isNull() & (F.size(parsed["lines"]) == 1) & record.isNotNull()
+        good = F.coalesce(one_object, F.lit(False)) & times_fit & ~_not_text(line["sent"], BILLING_SCHEMA)
+        values = [(F.try_to_timestamp(record[name]) if name in _TIMES else record[name]).alias(name) for name in BILLING_FIELDS]
+        return F.when(good, F.struct(F.lit("good").alias("line_status"), *values)).otherwise(empty("bad"))
+
+    blank = body.isNull() | body.rlike(r"^\s*$")
+    return F.when(blank, empty("blank")).otherwise(
+        let(F.struct(parsed.alias("parsed"), sent.alias("sent")), judge)
+    )
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
@@ -53,23 +87,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     Adds ``line_status`` (``good``, ``bad`` or ``blank``), the thirteen billing
     fields (NULL unless good) and ``usage_date``, the UTC date of the usage start.
     """
-    # Inside an array, text after the object or a second object no longer goes unseen.
-    parsed = F.from_json(F.concat(F.lit('{"lines":['), F.col("body"), F.lit("]}")), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    blank = F.col("body").isNull() | F.col("body").rlike(r"^\s*$")
-    with_parse = lines.withColumns({"_parsed": parsed, "_record": F.try_parse_json("body")}).withColumn("_line", F.get("_parsed.lines", F.lit(0)))
-    times_fit = reduce(and_, [
-        F.col(f"_line.{t}").isNull() | (F.col(f"_line.{t}").rlike(_INSTANT) & F.try_to_timestamp(F.col(f"_line.{t}")).isNotNull()) for t in _TIMES
-    ])
-    one_object = F.col(f"_parsed.{_CORRUPT}").isNull() & (F.size("_parsed.lines") == 1) & F.col("_line").isNotNull()
-    status = (
-        F.when(blank, F.lit("blank"))
-        .when(F.coalesce(one_object, F.lit(False)) & times_fit & _sent_as_text(F.col("_record")), F.lit("good"))
-        .otherwise(F.lit("bad"))
-    )
-    with_parse = with_parse.withColumn("line_status", status)
-    value = lambda name: F.try_to_timestamp(F.col(f"_line.{name}")) if name in _TIMES else F.col(f"_line.{name}")
-    fields = [F.when(F.col("line_status") == "good", value(name)).alias(name) for name in BILLING_FIELDS]
-    out = with_parse.select(*lines.columns, "line_status", *fields)
+    out = lines.withColumn("_line", _read_line(F.col("body"))).select(*lines.columns, "_line.*")
     return out.withColumn("usage_date", utc_date("usage_start_time"))
 
 

@@ -7,7 +7,7 @@ import json
 
 from costlens.plans import batch
 from costlens.sources.landing import parse_landing_lines
-from costlens.sources.schema import BILLING_SCHEMA
+from costlens.sources.schema import BILLING_SCHEMA, LANDING_SCHEMA
 from costlens.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ def _fits(value, dtype) -> bool:
     if value is None:
         return True
     if isinstance(dtype, T.StringType):
-        return not isinstance(value, (dict, list))
+        return isinstance(value, str)
     if isinstance(dtype, T.DoubleType):
         return isinstance(value, (int, float)) and not isinstance(value, bool)
     if isinstance(dtype, T.TimestampType):
@@ -79,3 +79,23 @@ def test_good_lines_keep_values(spark, sf001):
         if start is not None:
             instant = dt.datetime.fromisoformat(start.replace("Z", "+00:00"))
             assert r.usage_date == instant.astimezone(dt.timezone.utc).date()
+
+
+def test_unknown_fields_are_ignored_and_declared_ones_checked(spark):
+    # Bodies made up for the test: what each field holds decides, not the names of unknown ones.
+    good = [
+        '{"usage":{"amount":1.0,"unit":"s","id":7}}', '{"sku":{"id":"x","type":2}}', '{"project":{"id":"p","parent":{"id":3}}}',
+        '{"labels":[{"key":"a","value":null,"more":{"key":1}}]}', '{"id":5,"name":[1]}', "{}", '{"credits":[null]}', '{"labels":[]}',
+    ]
+    bad = [
+        '{"sku":{"id":7}}', '{"labels":[{"key":"a","value":"b"},{"key":"a","value":1}]}', '{"project":{"labels":[{"key":{}}]}}',
+        '{"currency":5}', '{"service":"x"}', '{"credits":[{"type":true}]}', '{"usage":{"unit":["s"]}}', '{"labels":{"key":"a"}}', '{"cost":"1"}',
+    ]
+    lines = [(i, "f", i, None, body) for i, body in enumerate(good + bad)]
+    parsed = parse_landing_lines(spark.createDataFrame(lines, LANDING_SCHEMA)).select("body", "line_status").collect()
+    assert {r.body: r.line_status for r in parsed} == {b: "good" for b in good} | {b: "bad" for b in bad}
+
+
+def test_a_quarantined_line_is_parsed_once(spark, sf001):
+    plan = batch.quarantine_bad_lines(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1

@@ -74,3 +74,16 @@ def test_other_sessions_read_the_published_views(spark):
     assert [r.net_cost for r in read("v_daily_cost_by_service")] == [10, 40]
     assert [r.environment for r in read("v_cost_by_project_and_env")] == ["unallocated", "unallocated"]
     assert [r.is_anomaly for r in read("v_cost_anomalies_detection")] == [False, True]
+
+
+def test_the_alert_filter_is_short_and_compiles(spark, sf0001):
+    df = batch.flagged_anomalies(spark, sf0001)
+    spark.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")  # fails where it can't compile
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert df.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.codegen.factoryMode")
+        spark.conf.unset("spark.sql.codegen.fallback")
+    filters = [line for line in _formatted(df).split("\n") if line.startswith("Condition") and "transform" in line]
+    assert filters and max(map(len, filters)) < 12_000
