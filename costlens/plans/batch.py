@@ -3,6 +3,8 @@ quality checks and alert tables."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from costlens.operators import deliveries as _deliv
 from costlens.operators import forecast as _forecast
 from costlens.operators import governance as _gov
 from costlens.operators import incidents as _incidents
+from costlens.operators import level_shifts as _shifts
 from costlens.operators import line_items as _items
 from costlens.operators import quality as _quality
+from costlens.operators import replay as _replay
 from costlens.operators import reports as _reports
 from costlens.plans.views import anomaly_view, daily_view, governance_view
 from costlens.sources.landing import bad_lines, latest_deliveries, parse_landing_lines
@@ -313,6 +317,19 @@ def anomaly_sku_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality.anomaly_sku_drilldown(flagged, billing)
 
 
+def alert_run_replay(
+    spark: SparkSession, data_dir: str, first: str = "2026-01-01", last: str = "2026-06-30", at: str = "08:00", zone: str = "America/Sao_Paulo"
+) -> DataFrame:
+    """What the alert run of each morning would have reported on the rows exported by then."""
+    runs = _replay.daily_runs(_dt.date.fromisoformat(first), _dt.date.fromisoformat(last), _dt.time.fromisoformat(at), zone)
+    return _replay.alert_run_replay(resource_billing(spark, data_dir), runs)
+
+
+def cost_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a series' daily cost moved to a lastingly higher or lower level."""
+    return _shifts.cost_level_shifts(resource_billing(spark, data_dir))
+
+
 # -- alerts ------------------------------------------------------------------------
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:

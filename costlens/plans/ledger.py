@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.sources.tables import read_table, resource_billing, workspace
-from costlens.streaming import refresh, upsert
+from costlens.streaming import refresh, retract, silence, upsert
 
 
 def _landing(data_dir: str) -> str:
@@ -49,3 +49,15 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace(spark, "upsert_redelivered_files")
     table, quarantine, progress = (os.path.join(root, x) for x in ("billing", "quarantine", "_checkpoint"))
     return upsert.upsert_redelivered_files(spark, _landing(data_dir), table, quarantine, progress)
+
+
+def retractable_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the landed files and return the daily costs with each file's latest delivery only."""
+    root = workspace(spark, "retractable_daily_costs")
+    retract.build_retractable_state(resource_billing(spark, data_dir), root)
+    return retract.retractable_daily_costs(spark, _landing(data_dir), root)
+
+
+def stream_silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the landed files and return every series that stopped arriving for over a week."""
+    return silence.silent_series(spark, _landing(data_dir), workspace(spark, "stream_silent_series"))
