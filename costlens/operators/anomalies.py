@@ -150,7 +150,8 @@ def _rounded_baseline(net: Column, total: Column, count: Column) -> Column:
 
 
 def _with_scores(daily: DataFrame, total: Column, count: Column, min_ratio: float, min_amount: float) -> DataFrame:
-    """The scored columns from the sum and count of each row's baseline.
+    """All columns with the scores from the sum and count of each row's baseline, and
+    ``baseline_rows``, that count.
 
     Every intermediate value is bound once, so a filter on a score stays as short as
     the score itself when it is pushed below the projection."""
@@ -170,7 +171,7 @@ def _with_scores(daily: DataFrame, total: Column, count: Column, min_ratio: floa
     rounded = let(baseline, lambda b: _rounded_baseline(b["net"], b["total"], b["count"]))
     scored = daily.withColumns({"_total": total, "_count": count})
     scored = scored.withColumns({"_scores": let(rounded, publish), "is_anomaly": let(rounded, flag)})
-    return scored.select("usage_date", "project_id", "project_name", "service_description", "net_cost", "_scores.*", "is_anomaly").select(*SCORED_COLUMNS)
+    return scored.select(*daily.columns, "_scores.*", "is_anomaly", F.col("_count").alias("baseline_rows"))
 
 
 def detect_anomalies(
@@ -185,6 +186,12 @@ def detect_anomalies(
     ordinary ones are rounded and compared as long counts of 0.0001, larger ones
     as decimals.
     """
+    return score_daily_rows(daily, rows, min_ratio, min_amount).select(*SCORED_COLUMNS)
+
+
+def score_daily_rows(daily: DataFrame, rows: int = 7, min_ratio: float = 1.0, min_amount: float = 20.0) -> DataFrame:
+    """The daily rows with all their columns, their scores and ``baseline_rows``, the
+    number of net costs behind each baseline."""
     return _with_scores(daily, *trailing_sum_count(daily, rows), min_ratio, min_amount)
 
 
@@ -224,7 +231,7 @@ def calendar_day_anomalies(
         .rangeBetween(-days, -1)
     )
     net = F.col("net_cost").cast(_EXACT)
-    return _with_scores(dated, F.sum(net).over(w), F.count(net).over(w), min_ratio, min_amount)
+    return _with_scores(dated, F.sum(net).over(w), F.count(net).over(w), min_ratio, min_amount).select(*SCORED_COLUMNS)
 
 
 def severity(pct: Column, critical_pct: float = 200.0) -> Column:

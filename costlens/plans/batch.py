@@ -19,9 +19,13 @@ from costlens.operators import governance as _gov
 from costlens.operators import incidents as _incidents
 from costlens.operators import level_shifts as _shifts
 from costlens.operators import line_items as _items
+from costlens.operators import project_names as _names
 from costlens.operators import quality as _quality
 from costlens.operators import replay as _replay
 from costlens.operators import reports as _reports
+from costlens.operators import rollups as _rollups
+from costlens.operators import root_causes as _causes
+from costlens.operators import spelling as _spelling
 from costlens.plans.views import anomaly_view, daily_view, governance_view
 from costlens.sources.landing import bad_lines, latest_deliveries, parse_landing_lines
 from costlens.sources.schema import RESOURCE_PREFIX
@@ -123,6 +127,16 @@ def sku_unit_price_changes(spark: SparkSession, data_dir: str, min_change_pct: f
     return _costs.sku_unit_price_changes(_costs.unit_cost_by_sku(resource_billing(spark, data_dir)), min_change_pct)
 
 
+def cost_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subtotal of the monthly bill, from the total down to single SKUs."""
+    return _rollups.cost_rollup_levels(resource_billing(spark, data_dir))
+
+
+def costs_under_current_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily costs with each project's name on that day and its current one."""
+    return _names.costs_under_current_names(resource_billing(spark, data_dir))
+
+
 # -- dashboards ----------------------------------------------------------------
 
 def cost_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +234,11 @@ def approx_distinct_label_values(spark: SparkSession, data_dir: str) -> DataFram
     return _gov.approx_distinct_label_values(resource_billing(spark, data_dir))
 
 
+def label_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label values that are probably misspellings of one another, with the one to keep."""
+    return _spelling.label_spelling_groups(resource_billing(spark, data_dir))
+
+
 # -- data quality ----------------------------------------------------------------
 
 def duplicate_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +349,11 @@ def cost_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shifts.cost_level_shifts(resource_billing(spark, data_dir))
 
 
+def anomaly_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest combination of SKU, environment and cost centre behind each anomaly."""
+    return _causes.anomaly_root_causes(resource_billing(spark, data_dir))
+
+
 # -- alerts ------------------------------------------------------------------------
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
