@@ -6,7 +6,8 @@ form feed and carriage return; no other character separates words.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +37,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A version of :func:`stored` whose folders are removed at the end of the block.
+
+    What the block returns must be stored by then, since it can't read them any more.
+    """
+    written = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        spark, path = df.sparkSession, workspace(df.sparkSession, name)
+        written.append((spark, path))
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        for spark, path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import stored
+from costlens.llm.columns import scratch, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,6 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest hash of that round, and links between joined nodes are drawn anew.
     Hashes change with the round, so long chains shrink as fast as other shapes.
     """
+    with scratch() as kept:
+        return stored(_components(links, kept), "components")
+
+
+def _components(links: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     edges = stored(links.select("a", "b").where("a <> b"), "components-links")
     labels, turn = None, 0
     while not edges.isEmpty():

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import stored
+from costlens.llm.columns import scratch, stored
 from costlens.llm.components import connected_components
 
 SHINGLE = 5
@@ -134,22 +134,21 @@ def _as(df: DataFrame, end: str, *names: str) -> DataFrame:
     return df.select("token", *[F.col(x).alias(f"{end}_{x}" if x != "doc" else end) for x in ("doc", "n", "pos", *names)])
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int, small: int = 1_000_000) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, a_n, b_n) that link, by bounded and then whole overlaps."""
     blocks = lambda end: rows.select(F.col("doc").alias(end), F.col("blocks").alias(f"{end}_blocks"))
     bounded = pairs.join(blocks("a"), "a").join(blocks("b"), "b").withColumn("most", _most("a_blocks", "b_blocks"))
-    bounded = stored(bounded.where(F.col("most").isNull() | (F.col("most") >= _required(percent))).select("a", "b", "a_n", "b_n"), "shingle-pairs")
-    ids, texts = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), documents.select("doc_id", "text")
-    # The sets are made twice rather than stored: they are larger than their texts.
-    few = ids.count() <= small
-    texts = texts.join(F.broadcast(ids), "doc_id", "left_semi") if few else stored(texts.join(ids, "doc_id", "left_semi"), "shingle-texts")
-    sets = texts.mapInArrow(_whole_sets, "doc_id long, shingles binary")
-    whole = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
-    return stored(
-        bounded.join(whole("a"), "a").join(whole("b"), "b").withColumn("both", _overlap("a_set", "b_set"))
-        .where(F.col("both") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("both")) * percent).select("a", "b"),
-        "shingle-links",
-    )
+    with scratch() as kept:
+        bounded = kept(bounded.where(F.col("most").isNull() | (F.col("most") >= _required(percent))).select("a", "b", "a_n", "b_n"), "shingle-pairs")
+        ids = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        # The sets are made twice rather than stored: they are larger than their texts.
+        sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles binary")
+        whole = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
+        return stored(
+            bounded.join(whole("a"), "a").join(whole("b"), "b").withColumn("both", _overlap("a_set", "b_set"))
+            .where(F.col("both") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("both")) * percent).select("a", "b"),
+            "shingle-links",
+        )
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -161,6 +160,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     already joined are not all counted. A NULL or blank text has no shingles and
     stands alone. Keys are expected to be unique; other columns are ignored.
     """
+    with scratch() as kept:
+        return stored(_groups(documents, percent, kept), "near-duplicates")
+
+
+def _groups(documents: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     table = documents.select("doc_id", "text").mapInArrow(
         _first_columns(shingle_frequencies(documents), percent), "doc_id long, n_shingles long, digest binary, blocks binary, first array<long>"
     )
@@ -192,8 +196,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     grouped = columns.drop("lead").join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "doc")).drop("component")
-    main = grouped.groupBy("token").agg(F.min_by("group", "pos").alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    grouped = stored(grouped.join(main.where("low <> high").select("token", "main"), "token"), "shingle-groups")
+    # Documents of a shingle's largest group meet only those of its other groups.
+    sizes = grouped.groupBy("token", "group").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("token").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"))
+    grouped = stored(grouped.join(main.where("groups > 1").select("token", "main"), "token"), "shingle-groups")
     between = (
         _as(grouped.where("group <> main"), "a", "group").join(_as(grouped, "b", "group"), "token")
         .where("a_group <> b_group").where(fits).select(*ordered).distinct()
