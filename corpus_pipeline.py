@@ -8,12 +8,13 @@ stored before the next one reads it.
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import curve_packing, language_id, quality_divergence, shingle_join
-from costlens.llm.columns import stored
+from costlens.llm.columns import scratch, stored
 from costlens.llm.word_tokens import tokenizer_folder
 from costlens.sources.tables import read_table
 
@@ -60,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    """All stages over the ``documents`` table; returns the packed pieces.
+
+    The documents of a stage are removed once the next one has stored its own.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), ExitStack()
+    for name, stage in STAGES[:-1]:
+        here = ExitStack()
+        docs = here.enter_context(scratch())(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        before.close()
+        before = here
+    with before:
+        return stored(STAGES[-1][1](spark, docs, sf_dir), f"pipeline-{STAGES[-1][0]}")
