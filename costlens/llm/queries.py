@@ -89,5 +89,5 @@ def align_documents(spark: SparkSession, data_dir: str, tokenizers: str | None =
     aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
-    counted = token_alignment.count_links(aligned, token_alignment.vocabulary_size(pieces))
+    counted = token_alignment.count_links(aligned, token_alignment.vocabulary_sizes(byte_level, pieces))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -33,7 +33,7 @@ BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 #: A space that lies beside other white space or at an end, where texts can't be cut.
 WIDE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
 MOST_WORDS = 300_000  # aligned words that a worker keeps
-LINKS_OF_A_PART = 4_000_000
+LINKS_OF_A_PART = 2_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -44,6 +44,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def link_type(sizes: tuple[int, int]) -> np.dtype:
+    """The smallest number that holds a pair of ids from vocabularies of these sizes."""
+    return np.dtype(np.uint32 if sizes[0] * sizes[1] <= 1 << 32 else np.uint64)
+
+
+def vocabulary_sizes(byte_level: str, pieces: str) -> tuple[int, int]:
+    """How many ids the two vocabularies have."""
+    return Tokenizer.from_file(byte_level).get_vocab_size(), sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()
+
+
 class Aligner:
     """Aligns the tokens of words and keeps the result of each."""
 
@@ -55,6 +65,7 @@ class Aligner:
         alphabet, vocabulary = byte_alphabet(), self.first.get_vocab()
         named = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.size = len(named)
+        self.link_type = link_type((len(vocabulary), self.size))
         self.is_byte = np.array([self.second.is_byte(i) for i in range(self.size)])
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
@@ -120,7 +131,7 @@ class Aligner:
         cuts = np.sort(np.append(a_ends, b_ends), kind="stable")
         twice = cuts[1:] == cuts[:-1]
         cuts, common = cuts[np.append(True, ~twice)], cuts[1:][twice]
-        links = (a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]).tobytes()
+        links = (a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]).astype(self.link_type).tobytes()
 
         # Written by group, first tokens before second ones; what follows a token depends on the next one.
         group = np.append(np.searchsorted(common, a_ends) * 2, np.searchsorted(common, b_ends) * 2 + 1)
@@ -131,11 +142,12 @@ class Aligner:
 
         # How many of each lie before every word.
         n_a, n_b, n_groups, n_links = (np.searchsorted(x, chars[ends], side="right").tolist() for x in (a_ends, b_ends, common, cuts))
+        size = self.link_type.itemsize
         for i, word in enumerate(words):
             x, y = n_a[i] + n_b[i], n_a[i + 1] + n_b[i + 1]
             self.known[word] = (
                 n_a[i + 1] - n_a[i], n_b[i + 1] - n_b[i], n_groups[i + 1] - n_groups[i],
-                "".join(written[x:y]), links[8 * n_links[i] : 8 * n_links[i + 1]],
+                "".join(written[x:y]), links[size * n_links[i] : size * n_links[i + 1]],
             )
 
 
@@ -152,8 +164,9 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
 
     * ``n_a``, ``n_b``, ``n_groups``: tokens of the first and second kind, and groups.
     * ``groups``: ids as ``a1,a2|b1;a3|b2,b3``, a group between two semicolons.
-    * ``links``: a pair of ids for every two tokens that share a byte, as packed 64-bit
-      numbers in order: the first id times the size of the second vocabulary, plus the second.
+    * ``links``: a pair of ids for every two tokens that share a byte, as packed numbers
+      of :func:`link_type` in order: the first id times the size of the second vocabulary,
+      plus the second.
     * ``part``: documents that a worker met one after another, with some LINKS_OF_A_PART links.
 
     NULL and empty texts have no tokens, nor have texts that either tokenizer does not
@@ -173,7 +186,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
                         found.append((0, 0, 0, "", b"", part))
                         continue
                     a, b, groups, written, links = zip(*aligned)
-                    links = np.sort(np.frombuffer(b"".join(links), np.int64))
+                    links = np.sort(np.frombuffer(b"".join(links), aligner.link_type))
                     held += len(links)
                     found.append((sum(a), sum(b), sum(groups), "".join(written)[:-1], links.tobytes(), part))
                     if held > LINKS_OF_A_PART:
@@ -186,40 +199,43 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
     )
 
 
-def _unpacked(links: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(links: pa.ChunkedArray | pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All links of some documents, and where those of each document begin."""
     lists = links.to_pylist()
-    return np.frombuffer(b"".join(lists), np.int64), np.cumsum([0, *map(len, lists)]) // 8
+    return np.frombuffer(b"".join(lists), kind), np.cumsum([0, *map(len, lists)]) // kind.itemsize
 
 
-def _pairs_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs_of_parts(kind: np.dtype):
     """In how many documents of a part each pair of ids is linked."""
-    for batch in batches:
-        parts = batch["part"].to_numpy()
-        cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
-        for low, high in zip(cuts, [*cuts[1:], len(parts)]):
-            links, begins = _unpacked(batch["links"].slice(low, high - low))
-            new = np.append(True, links[1:] != links[:-1])[: len(links)]
-            new[begins[:-1][begins[:-1] < len(links)]] = True  # once for each document
-            pairs, documents = np.unique(links[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), parts[low])), pa.array(pairs), pa.array(documents)], ["part", "pair", "documents"])
-
-
-def _sum_links(carried: list[str]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
+            for low, high in zip(cuts, [*cuts[1:], len(parts)]):
+                links, begins = _unpacked(batch["links"].slice(low, high - low), kind)
+                new = np.append(True, links[1:] != links[:-1])[: len(links)]
+                new[begins[:-1][begins[:-1] < len(links)]] = True  # once for each document
+                pairs, documents = np.unique(links[new], return_counts=True)
+                columns = np.full(len(pairs), parts[low]), pairs.astype(np.int64), documents
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["part", "pair", "documents"])
+    return run
+
+
+def _sum_links(carried: list[str], kind: np.dtype):
     def run(documents: pa.Table, pairs: pa.Table) -> pa.Table:
-        links, begins = _unpacked(documents["links"])
-        order = np.argsort(pairs["pair"].to_numpy())
+        links, begins = _unpacked(documents["links"], kind)
+        links, order = links.astype(np.int64), np.argsort(pairs["pair"].to_numpy())
         at = order[np.searchsorted(pairs["pair"].to_numpy(), links, sorter=order)]
         sums = [np.diff(np.append(0, np.cumsum(pairs[c].to_numpy()[at]))[begins]) for c in ("documents", "best")]
         return pa.Table.from_arrays([*(documents[c] for c in carried), *map(pa.array, (np.diff(begins), sums[1], sums[0]))], [*carried, "n_links", "n_best", "count_sum"])
     return run
 
 
-def count_links(aligned: DataFrame, second_size: int) -> DataFrame:
+def count_links(aligned: DataFrame, sizes: tuple[int, int]) -> DataFrame:
     """Weigh the links of each document by how usual they are in all documents.
 
-    Takes the result of :func:`align_tokens`, perhaps with other columns, and the size of
-    the second vocabulary. A pair of ids counts once for each document that links it.
+    Takes the result of :func:`align_tokens`, perhaps with other columns, and the sizes
+    of both vocabularies. A pair of ids counts once for each document that links it.
     Replaces ``links`` and ``part`` by ``n_links``, ``n_best`` (links whose count is the
     highest that their first id has; all of those that tie) and ``count_sum``.
 
@@ -227,19 +243,14 @@ def count_links(aligned: DataFrame, second_size: int) -> DataFrame:
     only, so a pair that all documents have is asked for once a part.
     """
     aligned = stored(aligned, "token-alignment")  # parts stay as they are from here on
-    pairs = stored(aligned.select("part", "links").mapInArrow(_pairs_of_parts, "part long, pair long, documents long"), "token-pairs")
+    pairs = stored(aligned.select("part", "links").mapInArrow(_pairs_of_parts(link_type(sizes)), "part long, pair long, documents long"), "token-pairs")
     totals = pairs.groupBy("pair").agg(F.sum("documents").alias("documents"))
     # At most one row for each id of the second vocabulary in a window.
-    highest = F.max("documents").over(Window.partitionBy(F.floor(F.col("pair") / second_size)))
+    highest = F.max("documents").over(Window.partitionBy(F.floor(F.col("pair") / sizes[1])))
     totals = totals.withColumn("best", (F.col("documents") == highest).cast("long"))
     wanted = pairs.select("part", "pair").distinct().join(totals, "pair")
     carried = [c for c in aligned.columns if c not in ("links", "part")]
     schema = ", ".join(f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in carried)
     return aligned.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(
-        _sum_links(carried), f"{schema}, n_links long, n_best long, count_sum long"
+        _sum_links(carried, link_type(sizes)), f"{schema}, n_links long, n_best long, count_sum long"
     )
-
-
-def vocabulary_size(pieces: str) -> int:
-    """How many ids a sentencepiece model has."""
-    return sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()

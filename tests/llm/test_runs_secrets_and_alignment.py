@@ -131,7 +131,7 @@ def test_alignment_equals_whole_texts_met_byte_by_byte(spark, vocabularies, monk
     for (a, _), n in documents.items():
         highest[a] = max(n, highest.get(a, 0))
     df = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], "doc_id long, text string, links string").repartition(3)
-    rows = token_alignment.count_links(token_alignment.align_tokens(df, *vocabularies), token_alignment.vocabulary_size(vocabularies[1])).collect()
+    rows = token_alignment.count_links(token_alignment.align_tokens(df, *vocabularies), token_alignment.vocabulary_sizes(*vocabularies)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
         a, b, groups, links = want[r.doc_id] or ([], [], "", [])
@@ -143,4 +143,4 @@ def test_alignment_equals_whole_texts_met_byte_by_byte(spark, vocabularies, monk
 def test_empty_tables_give_empty_results(spark, vocabularies):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert none.select(periodic_runs.find_runs("text"), secret_scan.find_secrets("text")).count() == 0
-    assert token_alignment.count_links(token_alignment.align_tokens(none, *vocabularies), 10).count() == 0
+    assert token_alignment.count_links(token_alignment.align_tokens(none, *vocabularies), (10, 10)).count() == 0
