@@ -134,13 +134,15 @@ def _as(df: DataFrame, end: str, *names: str) -> DataFrame:
     return df.select("token", *[F.col(x).alias(f"{end}_{x}" if x != "doc" else end) for x in ("doc", "n", "pos", *names)])
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int, small: int = 1_000_000) -> DataFrame:
     """Those of ``pairs`` (a, b, a_n, b_n) that link, by bounded and then whole overlaps."""
     blocks = lambda end: rows.select(F.col("doc").alias(end), F.col("blocks").alias(f"{end}_blocks"))
     bounded = pairs.join(blocks("a"), "a").join(blocks("b"), "b").withColumn("most", _most("a_blocks", "b_blocks"))
     with scratch() as kept:
         bounded = kept(bounded.where(F.col("most").isNull() | (F.col("most") >= _required(percent))).select("a", "b", "a_n", "b_n"), "shingle-pairs")
         ids = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if ids.count() <= small:  # else texts are shuffled to meet their ids
+            ids = F.broadcast(ids)
         # The sets are made twice rather than stored: they are larger than their texts.
         sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles binary")
         whole = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
