@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,9 +57,10 @@ def _encoder(path: str) -> WordIds:
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> list[bytes]:
+def _pieces(path: str) -> pa.Array:
+    """The bytes of every token, at the place of its id."""
     ranks = read_ranks(path)
-    return sorted(ranks, key=ranks.__getitem__)
+    return pa.array(sorted(ranks, key=ranks.__getitem__), pa.binary())
 
 
 def encode(text: Column | str, ranks_path: str) -> Column:
@@ -79,7 +81,7 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     """The bytes that token ids stand for; NULL for NULL."""
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        pieces = _pieces(ranks_path)
-        return pa.array([None if x is None else b"".join(map(pieces.__getitem__, x)) for x in lists.to_pylist()], pa.binary())
+        pieces = pa.ListArray.from_arrays(lists.offsets, _pieces(ranks_path).take(lists.values))
+        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
 
     return joined(ids)
