@@ -12,9 +12,10 @@ of the product that can hold a link are computed:
 3. Each column first meets only its foremost document. Documents linked by that are
    joined, and then only pairs between separate groups are left to count. A group of
    thousands of near copies so costs about one pair a document.
-4. Each document's shingles are counted in 256 blocks. The smaller counts of two
-   documents add up to the most that they can share; pairs for which this is below
-   what their sizes require go, and the others are counted over whole shingle sets.
+4. Each document's shingles are counted in blocks, more of them for longer documents.
+   The smaller counts of two documents add up to the most that they can share; pairs
+   for which this is below what their sizes require go, and the others are counted
+   over whole shingle sets.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from costlens.llm.components import connected_components
 
 SHINGLE = 5
 BUCKETS = 1 << 16
-BLOCKS, FULL = 256, 255  # FULL stands for that many shingles in a block, or more
+BLOCKS, IN_BLOCK = 256, 4  # the fewest blocks, and how many shingles a block has at most on average
+FULL = 255  # stands for that many shingles in a block, or more
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -54,6 +56,23 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield np.unique((mixed ^ (mixed >> np.uint64(29))) * _FACTORS[0])
 
 
+def block_counts(shingles: np.ndarray) -> bytes:
+    """How many of the hashes lie in each of equal ranges of hashes, a byte for each.
+    The number of ranges is a power of two."""
+    bits = (max(BLOCKS, -(-len(shingles) // IN_BLOCK)) - 1).bit_length()
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int | None:
+    """The most hashes that two sets can share, from their block counts; None if a full block hides it."""
+    counts = [np.frombuffer(x, np.uint8) for x in (a, b)]
+    if any(x.max() == FULL for x in counts):
+        return None
+    blocks = min(map(len, counts))
+    return int(np.minimum(*(x.reshape(blocks, -1).sum(axis=1, dtype=np.int64) for x in counts)).sum())
+
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -89,7 +108,7 @@ def _first_columns(frequencies: np.ndarray, percent: int) -> Callable[[Batches],
             for s in sets:
                 order = np.lexsort((s, frequencies[(s % np.uint64(BUCKETS)).astype(np.int64)]))
                 first.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else s.view(np.int64))
-            blocks = [np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BLOCKS), FULL).astype(np.uint8).tobytes() for s in sets]
+            blocks = [block_counts(s) for s in sets]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             ends = np.cumsum([0, *map(len, first)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -115,12 +134,10 @@ def _overlap(a: str, b: str) -> Column:
 
 
 def _most(a: str, b: str) -> Column:
-    """The most hashes that two sets can share, from their counts by block; NULL if a full block hides it."""
+    """:func:`most_shared` of two columns."""
     @F.pandas_udf("long")
     def bound(left: pd.Series, right: pd.Series) -> pd.Series:
-        counts = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, BLOCKS) for x in (left, right)]
-        fewer = np.minimum(*counts)
-        return pd.Series(fewer.sum(axis=1, dtype=np.int64)).astype("Int64").mask((fewer == FULL).any(axis=1))
+        return pd.Series(list(map(most_shared, left, right)), dtype="Int64")
 
     return bound(a, b)
 
@@ -134,15 +151,14 @@ def _as(df: DataFrame, end: str, *names: str) -> DataFrame:
     return df.select("token", *[F.col(x).alias(f"{end}_{x}" if x != "doc" else end) for x in ("doc", "n", "pos", *names)])
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int, small: int = 1_000_000) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b, a_n, b_n) that link, by bounded and then whole overlaps."""
     blocks = lambda end: rows.select(F.col("doc").alias(end), F.col("blocks").alias(f"{end}_blocks"))
     bounded = pairs.join(blocks("a"), "a").join(blocks("b"), "b").withColumn("most", _most("a_blocks", "b_blocks"))
     with scratch() as kept:
         bounded = kept(bounded.where(F.col("most").isNull() | (F.col("most") >= _required(percent))).select("a", "b", "a_n", "b_n"), "shingle-pairs")
-        ids = bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        if ids.count() <= small:  # else texts are shuffled to meet their ids
-            ids = F.broadcast(ids)
+        # Stored, so that Spark knows their size and moves texts only if the ids are too many to broadcast.
+        ids = kept(bounded.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-ids")
         # The sets are made twice rather than stored: they are larger than their texts.
         sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles binary")
         whole = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))

@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from costlens.llm import ngram_model, shingle_join
 from costlens.llm.components import connected_components
+from costlens.llm.shingle_join import block_counts, most_shared
 from costlens.llm.stratified_shards import interleave
 from costlens.llm.url_rules import judge_urls
 
@@ -120,3 +121,14 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, sf0001):
     n = left.count()
     assert 0.5 * docs.count() < n < docs.count() and left.select("text").distinct().count() == n
     assert corpus_pipeline.STAGES[-1][1](spark, left, sf0001).select("doc_id").distinct().count() == n
+
+
+def test_block_counts_never_hide_a_shared_shingle():
+    """Sets of unlike sizes have unlike numbers of blocks; the bound stays above the true overlap, and near it."""
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 9000, dtype=np.uint64)
+    for a, b in ((hashes[:8000], hashes[4000:]), (hashes[:1030], hashes[:1020]), (hashes[:1], hashes[1:2]), (hashes[:5000], hashes[:8999])):
+        most = most_shared(block_counts(a), block_counts(b))
+        assert len(np.intersect1d(a, b)) <= most <= min(len(a), len(b))
+    assert most_shared(block_counts(hashes[:4500]), block_counts(hashes[4500:])) < 0.8 * 4500
+    crowded = np.arange(300, dtype=np.uint64)  # all in one block, whose count is cut
+    assert most_shared(block_counts(crowded), block_counts(crowded)) is None
