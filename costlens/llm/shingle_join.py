@@ -78,8 +78,8 @@ Batches = Iterable[pa.RecordBatch]
 
 def _sets(batches: Batches) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
+        for at in range(0, len(batch), 50):
+            part = batch.slice(at, 50)
             yield part["doc_id"], list(shingle_sets(part["text"].to_pylist()))
 
 
