@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from costlens.operators import alerts as _alerts
 from costlens.operators import anomalies as _anom
+from costlens.operators import bills as _bills
 from costlens.operators import budgets as _budgets
 from costlens.operators import chargeback as _charge
+from costlens.operators import commitments as _commit
 from costlens.operators import costs as _costs
 from costlens.operators import deliveries as _deliv
 from costlens.operators import forecast as _forecast
@@ -415,6 +417,16 @@ def net_cost_forecast(spark: SparkSession, data_dir: str, month: str = "2026-06"
     return _forecast.net_cost_forecast(resource_billing(spark, data_dir), month)
 
 
+def bill_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each project's bill rose or fell from one month to the next."""
+    return _bills.bill_change_drivers(resource_billing(spark, data_dir))
+
+
+def hourly_commitment_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly spend commitment that would have cost each account least."""
+    return _commit.hourly_commitment_advice(resource_billing(spark, data_dir))
+
+
 # -- incidents and redeliveries ------------------------------------------------------
 
 
