@@ -9,12 +9,16 @@ repeated turns carry no loss. Every assistant text is a target exactly once.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
+from costlens.llm.word_tokens import SPLIT, read_ranks, tokenizer_folder
+
 #: Strings that this template or a common one reads as control, and any backslashes put into them.
 _CONTROL = r"(/?s>|/?INST\]|</?SYS>>)"
 _RAW = re.compile(r"([<\[])(\\*)" + _CONTROL)
@@ -39,9 +43,10 @@ def _read_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
-def count_tokens(text: str) -> int:
-    """Words and other visible characters: a count that needs no vocabulary."""
-    return len(re.findall(r"\w+|[^\w\s]", text))
+def token_counter(vocabulary: str) -> Callable[[str], int]:
+    """How many tokens a text has in a vocabulary, given as its file of ranks."""
+    encoding = tiktoken.Encoding("turns", pat_str=SPLIT, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 _WINDOW = pa.schema([
@@ -68,7 +73,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema, chars: int = 4_000_000) -
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in held], schema)
 
 
-def _windows(turns: Iterable[tuple], budget: int, history: int) -> Iterator[tuple]:
+def _windows(turns: Iterable[tuple], count: Callable[[str], int], budget: int, history: int) -> Iterator[tuple]:
     """Windows of sorted turns. Holds one window and its history, never a whole conversation."""
     conv, number, index = None, 0, 0
     system: list[tuple] = []
@@ -86,19 +91,21 @@ def _windows(turns: Iterable[tuple], budget: int, history: int) -> Iterator[tupl
     for conv_id, _, role, text in turns:
         role, text = role or "", text or ""
         head, body = f"<s>{_role(role)}\n", escape(text)
-        turn = (f"{head}{body}</s>", len(head), len(head) + len(body) * (role == "assistant"), count_tokens(text) + 4)
+        tokens = count(head[3:] + body) + 2  # the marks <s> and </s> are a token each
+        turn = (f"{head}{body}</s>", len(head), len(head) + len(body) * (role == "assistant"), tokens)
         if conv_id != conv:
             if held:
                 yield window()
             conv, number, index, held, repeated = conv_id, 0, 0, [], 0
             system = [turn] if role == "system" else []
-        elif len(held) > repeated and sum(t[3] for t in held) + turn[3] > budget:
+        elif len(held) > repeated and index > len(system) and sum(t[3] for t in held) + turn[3] > budget:
             yield window()
-            room = min(history, budget - turn[3] - sum(t[3] for t in system))
-            recent = held[len(system) :]
+            again = system if sum(t[3] for t in system) + turn[3] <= budget else []
+            room = min(history, budget - turn[3] - sum(t[3] for t in again))
+            recent = held[len(system) if held[: len(system)] == system else 0 :]
             while recent and sum(t[3] for t in recent) > room:
                 recent = recent[1:]
-            number, held = number + 1, [*system, *recent]
+            number, held = number + 1, [*again, *recent]
             repeated = len(held)
         held.append(turn)
         index += 1
@@ -106,19 +113,26 @@ def _windows(turns: Iterable[tuple], budget: int, history: int) -> Iterator[tupl
         yield window()
 
 
-def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256, vocabulary: str | None = None) -> DataFrame:
     """One row for each window of each conversation, in order.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; NULL roles and texts
     are empty, NULL turns come first, and turns of equal number are ordered by role
-    and text. A window has at most ``budget`` tokens unless a single turn has more;
-    such a turn stays whole. Returns ``conv_id``, ``window``, ``first_turn`` (the index
+    and text. Tokens are those of ``vocabulary``, a file of ranks; by default
+    ``byte_bpe_50k.tiktoken`` in the tokenizer folder.
+
+    A window has at most ``budget`` tokens, with two exceptions, as turns stay whole: a
+    single turn that has more, and a system turn with the first turn after it, which are
+    never parted. A later turn that doesn't fit beside the system turn goes without it.
+
+    Returns ``conv_id``, ``window``, ``first_turn`` (the index
     of its first new turn), ``n_repeated`` (turns repeated at its start), ``n_tokens``,
     ``text`` and ``loss``, the character ranges that are training targets.
     """
+    vocabulary = vocabulary or os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken")
     ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInArrow(
-        lambda batches: _batches(_windows(_rows(batches), budget, history), _WINDOW),
+        lambda batches: _batches(_windows(_rows(batches), token_counter(vocabulary), budget, history), _WINDOW),
         "conv_id long, window long, first_turn long, n_repeated long, n_tokens long, text string, loss array<array<long>>",
     )
 

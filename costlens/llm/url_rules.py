@@ -1,7 +1,9 @@
 """URL filtering by rules on a host and a path.
 
-A URL is expanded into the expressions that a rule could have: every suffix of
-its host with every prefix of its path that is as long as some rule's path.
+A URL is expanded into the expressions that a rule could have: the suffixes of its
+host that have as many labels as some rule's host, each with the prefixes of its path
+that are as long as some rule's path. So a host of many thousand labels costs no more
+than reading it.
 Expressions meet rules in an equi-join on the first 32 bits of their SHA-256
 digests; the full digests then confirm, and the longest rule wins.
 
@@ -33,6 +35,11 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
+def _labels(host: Column) -> Column:
+    """How many labels a host has: one more than its dots."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (NULL if none fits) and ``verdict`` to pages;
     input columns of these names are replaced.
@@ -42,13 +49,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     rule's. Of rules that fit, the one with the longest host and path wins, and
     ``block`` wins between equal ones. A URL that no rule fits gets ``default``.
     """
-    # As many values as rule paths have lengths, at most the longest path's length.
-    lengths = sorted(r[0] for r in rules.select(F.length("path")).where("path is not null").distinct().collect())
+    # As many values as rule paths have lengths and rule hosts have numbers of labels.
+    known = rules.where("host is not null and path is not null")
+    lengths, depths = (sorted(r[0] for r in known.select(c).distinct().collect()) for c in (F.length("path"), _labels(F.col("host"))))
     pages = pages.drop("rule", "verdict").withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
     start = F.substring("path", 1, max(lengths, default=0))
 
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = [F.when(_labels(F.col("host")) >= n, F.substring_index("host", ".", -n)) for n in depths]
+    hosts = F.array_compact(F.array(*suffixes).cast("array<string>"))
     prefixes = F.filter(
         F.transform(F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>"),
                     lambda n: F.when(F.length("start") >= n, F.substring(F.col("start"), F.lit(1), n))),

@@ -104,6 +104,22 @@ def test_urls_take_the_longest_rule(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == want
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    rng = np.random.default_rng(8)
+    pick = lambda options, n: [str(x) for x in rng.choice(options, n)]
+    host = lambda: ".".join(pick(["a", "b", "com", ""], rng.integers(1, 5)))
+    path = lambda: "/" + "".join(pick(["x/", "y/", "x"], rng.integers(0, 3)))
+    rules = sorted({(host(), path()): str(rng.choice(["allow", "block"])) for _ in range(40)}.items())
+    deep = "a." * 60_000 + "b.com"  # a host of 60,002 labels
+    asked = sorted({(host(), path()) for _ in range(300)} | {(deep, "/x/")})
+    def plain(h, p):
+        fit = [(len(a + b), verdict == "block", a + b, verdict) for (a, b), verdict in rules if ("." + h).endswith("." + a) and p.startswith(b)]
+        return max(fit)[2:] if fit else (None, "allow")
+    table = spark.createDataFrame([(a, b, verdict) for (a, b), verdict in rules] + [(None, "/", "block")], "host string, path string, verdict string")
+    got = judge_urls(spark.createDataFrame([(f"http://{h}{p}",) for h, p in asked], "url string"), table).collect()
+    assert {(r.host, r.path): (r.rule, r.verdict) for r in got} == {(h, p): plain(h, p) for h, p in asked}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcde")
     rows = [(1, a)] * 3 + [(None, b)] * 2 + [(3, a), (3, c), (9, d), (7, d), (None, e), (4, e)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from costlens.llm import byte_bpe, curve_packing, language_id, quality_divergence, winnowing
-from costlens.llm.chat_windows import digest_windows, escape, format_conversations, unescape
+from costlens.llm.chat_windows import digest_windows, escape, format_conversations, token_counter, unescape
 from costlens.llm.word_tokens import SPLIT, read_ranks, tokenizer_folder
 
 TEXTS = [
@@ -165,3 +165,19 @@ def test_chat_windows_repeat_history_but_no_target(spark):
         assert r.n_turns == len(own) and r.loss_chars == len(target)
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(target.encode()).hexdigest()
+
+
+def test_long_system_turns_stay_with_the_first_turn_and_leave_room_for_later_ones(spark):
+    # Made-up turns. Each word is one token or more.
+    count = token_counter(os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken"))
+    said = lambda n: "the" + " the" * (n - 1)
+    turns = [(1, 0, "system", said(60)), (1, 1, "user", said(60)), (1, 2, "assistant", said(50)), (1, 3, "user", said(10)), (1, 4, "assistant", said(20)), (2, 0, "system", said(9))]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=100, history=30)
+    rows = sorted(windows.collect())
+    shape = [(r.conv_id, r.first_turn, r.n_repeated, re.findall(r"<s>(\w+)", r.text)) for r in rows]
+    assert shape == [
+        (1, 0, 0, ["system", "user"]), (1, 2, 0, ["assistant", "user", "assistant"]), (2, 0, 0, ["system"]),
+    ]
+    assert [r.n_tokens for r in rows] == [sum(count(x) + 2 for x in re.findall(r"<s>(.*?)</s>", r.text, re.DOTALL)) for r in rows]
+    assert rows[0].n_tokens > 100 >= rows[1].n_tokens
+    assert {r.conv_id: r.n_turns for r in digest_windows(windows).collect()} == {1: 5, 2: 1}
