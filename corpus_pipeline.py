@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import curve_packing, language_id, quality_divergence, shingle_join
-from costlens.llm.columns import scratch, stored
 from costlens.llm.word_tokens import tokenizer_folder
-from costlens.sources.tables import read_table
+from costlens.sources.tables import read_table, scratch, stored
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import scratch, stored
+from costlens.sources.tables import scratch, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from costlens.llm.columns import stored
 from costlens.llm.word_tokens import SPLIT, WordIds, read_ranks
+from costlens.sources.tables import stored
 
 BITS, DIMENSIONS, BUCKETS = 10, 3, 4096
 END = b"\0\0"  # token id 0 ends every document

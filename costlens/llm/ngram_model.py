@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import stored
-from costlens.sources.tables import workspace
+from costlens.sources.tables import stored, workspace
 
 END = b"\n"  # no word has white space
 PART = 2_000_000  # entries of a part, about

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import stored, words
+from costlens.llm.columns import words
+from costlens.sources.tables import stored
 
 #: Character classes besides white space and all other characters, which are mostly small letters.
 CLASSES = ("[A-Z]", "[0-9]", r"[!-/:-@\[-`{-~]")

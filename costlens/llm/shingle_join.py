@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.llm.columns import scratch, stored
 from costlens.llm.components import connected_components
+from costlens.sources.tables import scratch, stored
 
 SHINGLE = 5
 BUCKETS = 1 << 16

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from costlens.llm.columns import stored
+from costlens.sources.tables import stored
 
 #: A space between two words.
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")

@@ -12,6 +12,8 @@ absent fields or JSON ``null`` give NULL. Blank lines are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
 
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 from costlens.functions.binding import let
 from costlens.functions.dates import utc_date
 from costlens.sources.schema import BILLING_FIELDS, BILLING_SCHEMA
+from costlens.sources.tables import scratch
 
 _CORRUPT = "_corrupt_record"
 _TIMES = [f.name for f in BILLING_SCHEMA.fields if isinstance(f.dataType, T.TimestampType)]
@@ -91,6 +94,19 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("usage_date", utc_date("usage_start_time"))
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """:func:`parse_landing_lines` for several steps, which share one parse until the block ends.
+
+    The outcome is stored in columns, not cached: a step then reads only the fields it
+    needs, and a large file of lines doesn't become one many times larger block in
+    memory. Only bad lines keep their ``body``; of others the fields say all.
+    """
+    parsed = parse_landing_lines(lines)
+    with scratch() as kept:
+        yield kept(parsed.withColumn("body", F.when(F.col("line_status") == "bad", F.col("body"))), "parsed-lines")
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """Good landed lines as billing rows: ``line_id``, the thirteen fields and ``usage_date``."""
     return parsed.where(F.col("line_status") == "good").select("line_id", *BILLING_FIELDS, "usage_date")
