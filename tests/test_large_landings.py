@@ -6,7 +6,8 @@ import pytest
 
 from costlens.plans import storage
 from costlens.sources.schema import LANDING_SCHEMA
-from tests.rows import ts
+from costlens.streaming import refresh
+from tests.rows import billing, item, ts
 
 
 def _load(spark, lines, landing, root):
@@ -14,7 +15,14 @@ def _load(spark, lines, landing, root):
     return spark.read.parquet(f"{root}/billing")
 
 
-@pytest.mark.parametrize("job", [_load])
+def _refresh(spark, lines, landing, root, **how):
+    paths = refresh.LedgerPaths(root)
+    refresh.build_start_state(spark, billing(spark, [item()]), paths, **how)
+    refresh.run_landing_stream(spark, landing, paths, **how)
+    return refresh.read_daily(spark, paths)
+
+
+@pytest.mark.parametrize("job", [_load, _refresh])
 def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     bodies = ['{"cost": 1.5, "usage_start_time": "2026-01-02T10:00:00Z"}', '{"cost": "made up"}', " "]
     lines = spark.createDataFrame([(i, "f", i, ts("2026-01-03T00:00:00Z"), b) for i, b in enumerate(bodies)], LANDING_SCHEMA)
