@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from costlens.functions.billing import credit_total
 from costlens.functions.dates import utc_date
 from costlens.functions.money import AMOUNT4, MONEY_SUM, money, to_double
-from costlens.sources.landing import bad_lines, parse_landing_lines
+from costlens.sources.landing import bad_lines, parsed_once
 from costlens.sources.schema import LANDING_SCHEMA
 from costlens.sources.tables import replace_days
 from costlens.streaming.refresh import DAILY_COLUMNS
@@ -71,8 +71,7 @@ def build_retractable_state(billing: DataFrame, root: str) -> None:
 
 def _take_in(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> None:
     deliveries, name = os.path.join(root, "deliveries"), f"batch={batch}"
-    parsed = parse_landing_lines(lines).persist()
-    try:
+    with parsed_once(lines) as parsed:
         bad_lines(parsed).write.mode("overwrite").parquet(os.path.join(root, "quarantine", name))
         new = _added_up(parsed.where("line_status = 'good'"), "file_name", "arrived_at")
         seen = parsed.select("file_name", "arrived_at").distinct()
@@ -92,8 +91,6 @@ def _take_in(spark: SparkSession, lines: DataFrame, batch: int, root: str) -> No
             touched = [r[0] for r in changes.select("usage_date").distinct().collect()]  # calendar days
         finally:
             changes.unpersist()
-    finally:
-        parsed.unpersist()
     if touched:
         day = F.col("usage_date")
         here = day.isin([d for d in touched if d]) | (day.isNull() if None in touched else F.lit(False))

@@ -6,7 +6,7 @@ import pytest
 
 from costlens.plans import storage
 from costlens.sources.schema import LANDING_SCHEMA
-from costlens.streaming import refresh
+from costlens.streaming import refresh, retract
 from tests.rows import billing, item, ts
 
 
@@ -22,7 +22,12 @@ def _refresh(spark, lines, landing, root, **how):
     return refresh.read_daily(spark, paths)
 
 
-@pytest.mark.parametrize("job", [_load, _refresh])
+def _retract(spark, lines, landing, root):
+    retract.build_retractable_state(billing(spark, [item()]), root)
+    return retract.retractable_daily_costs(spark, landing, root)
+
+
+@pytest.mark.parametrize("job", [_load, _refresh, _retract])
 def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     bodies = ['{"cost": 1.5, "usage_start_time": "2026-01-02T10:00:00Z"}', '{"cost": "made up"}', " "]
     lines = spark.createDataFrame([(i, "f", i, ts("2026-01-03T00:00:00Z"), b) for i, b in enumerate(bodies)], LANDING_SCHEMA)
