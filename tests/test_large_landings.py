@@ -27,7 +27,11 @@ def _retract(spark, lines, landing, root):
     return retract.retractable_daily_costs(spark, landing, root)
 
 
-@pytest.mark.parametrize("job", [_load, _refresh, _retract])
+def _rescore(spark, lines, landing, root):
+    return _refresh(spark, lines, landing, root, rescore=True)
+
+
+@pytest.mark.parametrize("job", [_load, _refresh, _retract, _rescore])
 def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     bodies = ['{"cost": 1.5, "usage_start_time": "2026-01-02T10:00:00Z"}', '{"cost": "made up"}', " "]
     lines = spark.createDataFrame([(i, "f", i, ts("2026-01-03T00:00:00Z"), b) for i, b in enumerate(bodies)], LANDING_SCHEMA)
