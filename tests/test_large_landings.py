@@ -6,7 +6,7 @@ import pytest
 
 from costlens.plans import storage
 from costlens.sources.schema import LANDING_SCHEMA, SENT_ALERTS_SCHEMA
-from costlens.streaming import refresh, retract
+from costlens.streaming import refresh, retract, upsert
 from tests.rows import billing, item, ts
 
 
@@ -35,7 +35,11 @@ def _alert(spark, lines, landing, root):
     return _refresh(spark, lines, landing, root, rescore=True, alerts_sent=spark.createDataFrame([], SENT_ALERTS_SCHEMA))
 
 
-@pytest.mark.parametrize("job", [_load, _refresh, _retract, _rescore, _alert])
+def _upsert(spark, lines, landing, root):
+    return upsert.upsert_redelivered_files(spark, landing, f"{root}/billing", f"{root}/quarantine", f"{root}/progress")
+
+
+@pytest.mark.parametrize("job", [_load, _refresh, _retract, _rescore, _alert, _upsert])
 def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     bodies = ['{"cost": 1.5, "usage_start_time": "2026-01-02T10:00:00Z"}', '{"cost": "made up"}', " "]
     lines = spark.createDataFrame([(i, "f", i, ts("2026-01-03T00:00:00Z"), b) for i, b in enumerate(bodies)], LANDING_SCHEMA)
