@@ -17,6 +17,7 @@ from costlens.sources.schema import BILLING_SCHEMA
 from costlens.sources.landing import parse_landing_lines
 from pyspark.sql import types as T
 from tests.compare import assert_same_rows, spark_rows
+from tests.rows import SCHEMA, billing, item
 
 
 def test_allocation_rules_table_gives_the_governance_view(spark, sf001):
@@ -212,3 +213,13 @@ def test_excluding_past_spikes_by_brute_force(spark, sf001):
     assert_same_rows(got, want)
     # Leaving spikes out can only reveal more spikes, never hide one.
     assert sum(r[-1] for r in got) >= batch.flagged_anomalies(spark, sf001).count()
+
+
+def test_exported_lines_are_compressed_and_read_back_the_same(spark, tmp_path):
+    rows = billing(spark, [item(cost=i, labels=[("team", "café")] if i % 2 else None) for i in range(500)]).coalesce(1)
+    folder = str(tmp_path / "lines")
+    storage.export_jsonl(rows, folder, lines_per_file=200)
+    written = [os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-")]
+    text = sum(len(r.value.encode()) for r in spark.read.text(folder).collect())
+    assert len(written) == 3 and sum(written) * 5 < text
+    assert_same_rows(spark_rows(read_billing_jsonl(spark, folder, schema=SCHEMA)), spark_rows(rows))
