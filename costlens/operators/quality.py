@@ -16,12 +16,15 @@ def duplicate_line_items(billing: DataFrame) -> DataFrame:
     """Rows exported more than once into the same export table, with their copy count.
 
     Copies are rows equal in all columns (nested values compared element by
-    element, NULL equal to NULL). Grouping on the whole row is one partially
-    aggregated shuffle; a row repeated in another export table differs in
-    ``source_table`` and is not a copy.
+    element, NULL equal to NULL); a row repeated in another export table differs in
+    ``source_table`` and is not a copy. Copies have equal hashes, so rows are counted by
+    hash first, and only those whose hash occurs again are grouped and compared whole.
     """
     cols = billing.columns
-    counted = billing.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashed = billing.withColumn("_hash", F.xxhash64(*cols))
+    again = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1").select("_hash")
+    candidates = hashed.join(again, "_hash", "left_semi")
+    counted = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return counted.select(
         "billing_account_id",
         "source_table",

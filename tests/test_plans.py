@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+from costlens.operators.quality import duplicate_line_items
 from costlens.plans import batch
 from costlens.plans.views import register_views
 from costlens.sources.jsonl import write_billing
 from costlens.sources.schema import BILLING_FIELDS
 from costlens.sources.tables import resource_billing
 from tests.compare import assert_same_rows, spark_rows
-from tests.rows import series
+from tests.rows import billing, item, series
 
 
 def _plan(df) -> str:
@@ -87,3 +88,11 @@ def test_the_alert_filter_is_short_and_compiles(spark, sf0001):
         spark.conf.unset("spark.sql.codegen.fallback")
     filters = [line for line in _formatted(df).split("\n") if line.startswith("Condition") and "transform" in line]
     assert filters and max(map(len, filters)) < 12_000
+
+
+def test_only_rows_with_equal_hashes_are_compared_whole(spark):
+    # NULL and empty labels have equal hashes, but such rows are no copies.
+    rows = billing(spark, [item(cost=1), item(cost=2), item(cost=2), item(cost=3, labels=None), item(cost=3, labels=()), item(cost=None), item(cost=None)])
+    found = duplicate_line_items(rows)
+    assert sorted((r.cost or 0, r.copies) for r in found.collect()) == [(0, 2), (2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
