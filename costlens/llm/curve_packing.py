@@ -63,9 +63,8 @@ def curve_place(ids: np.ndarray) -> np.ndarray:
     return ((np.tanh(4 * mean) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
 
-@lru_cache(maxsize=2)
 def _encoder(path: str) -> WordIds:
-    """One word cache for each worker process; ids take 16 bits."""
+    """An encoder with a word cache; ids take 16 bits."""
     ranks = read_ranks(path)
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     return WordIds(lambda text: array("H", encoding.encode_ordinary(text)).tobytes())
@@ -73,10 +72,12 @@ def _encoder(path: str) -> WordIds:
 
 def _tokenize(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Of this task alone: workers live on, and would hold it while they do other work.
+        encode = _encoder(path)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                ids = [_encoder(path)(t) + END for t in part["text"].to_pylist()]
+                ids = [encode(t) + END for t in part["text"].to_pylist()]
                 places = np.array([curve_place(np.frombuffer(x, "<u2")) for x in ids])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(hilbert_key(places)), pa.array(ids, pa.binary())], ["doc_id", "key", "ids"])
     return run

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import gc
 import math
+import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from costlens.llm import ngram_model, shingle_join
+from costlens.llm import curve_packing, ngram_model, shingle_join
 from costlens.llm.components import connected_components
 from costlens.llm.shingle_join import block_counts, most_shared
 from costlens.llm.stratified_shards import interleave
 from costlens.llm.url_rules import judge_urls
+from costlens.llm.word_tokens import WordIds, tokenizer_folder
 
 
 def _groups(nodes, links):
@@ -148,3 +152,11 @@ def test_block_counts_never_hide_a_shared_shingle():
     assert most_shared(block_counts(hashes[:4500]), block_counts(hashes[4500:])) < 0.8 * 4500
     crowded = np.arange(300, dtype=np.uint64)  # all in one block, whose count is cut
     assert most_shared(block_counts(crowded), block_counts(crowded)) is None
+
+
+def test_packing_leaves_no_word_cache_in_the_worker():
+    path = os.path.join(tokenizer_folder(), "byte_bpe_50k.tiktoken")
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two", None]})
+    (packed,) = curve_packing._tokenize(path)([texts])
+    gc.collect()
+    assert len(packed) == 2 and not [x for x in gc.get_objects() if isinstance(x, WordIds) and "curve_packing" in x.encode.__module__]
