@@ -30,6 +30,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_divergence.judge_quality(whole, ["document"]).where("kept").select("document.*")
 
 
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``row`` is not in ``others``.
+
+    Every task gets the numbers to leave out as bitmaps, about a bit for each row, so
+    whole documents are not moved to meet them. That needs numbers without large gaps.
+    """
+    place = F.bitmap_bit_position("row")
+    bits = others.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (
+        rows.withColumn("bucket", F.bitmap_bucket_number("row")).join(F.broadcast(bits), "bucket", "left")
+        .where(~F.coalesce(found, F.lit(False))).select(*rows.columns)
+    )
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
@@ -42,8 +58,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     members = moved.unionByName(moved.select(F.col("group").alias("row"), "group").distinct())
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = members.join(rows.select("row", "document.doc_id"), "row").groupBy("group").agg(F.min(order).alias("first")).select("first.row")
-    others = members.join(first, "row", "left_anti").select("row")
-    return rows.join(others, "row", "left_anti").select("document.*")
+    return _without(rows, members.join(first, "row", "left_anti")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,28 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert {(r.doc_id, r.text) for r in left.collect()} == {(1, a), (None, b), (3, c), (7, d), (4, e)} and left.count() == 5
 
 
+def test_documents_stay_in_place_when_duplicates_go(spark):
+    """However many duplicates there are: here none are few enough for Spark to broadcast them by itself."""
+    rows = [(i, " ".join(f"w{i % 50}-{j}" for j in range(20))) for i in range(100)]
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+        assert sorted(r.doc_id for r in left.collect()) == list(range(50))
+        steps = left._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    moved = [step for step in steps if re.match(r"\(\d+\) (Broadcast)?Exchange", step.strip())]
+    assert moved and not [step for step in moved if "document#" in step]
+
+
+def test_bitmaps_leave_out_exactly_the_given_rows(spark):
+    numbers = [*range(20), *range(32_760, 32_780), *range(65_530, 65_540), *range(1 << 33, (1 << 33) + 20)]
+    others = np.random.default_rng(2).choice(numbers, 35, replace=False).tolist()
+    frame = lambda some: spark.createDataFrame([(n,) for n in some], "row long")
+    assert {r.row for r in corpus_pipeline._without(frame(numbers), frame(others)).collect()} == set(numbers) - set(others)
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     left = docs
