@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from costlens.plans import storage
 from costlens.sources.schema import LANDING_SCHEMA, SENT_ALERTS_SCHEMA
@@ -52,3 +53,19 @@ def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     assert not [columns for columns in cached if "labels" in columns]
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.line_id, r.body) for r in bad] == [(1, bodies[1])]
+
+
+def test_a_large_day_is_stored_by_many_tasks(spark, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    paths, n = refresh.LedgerPaths(str(tmp_path / "ledger")), 40_000
+    items = spark.range(0, n, 1, 16).crossJoin(F.broadcast(billing(spark, [item()]).drop("cost")))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        refresh.build_start_state(spark, items.withColumn("cost", F.rand(1)).drop("id"), paths, rescore=True)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    sizes = [r["count"] for r in spark.read.parquet(paths.items).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == n and max(sizes) < n / 4
