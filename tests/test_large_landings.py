@@ -55,15 +55,17 @@ def test_landed_lines_are_not_cached(spark, tmp_path, monkeypatch, job):
     assert [(r.line_id, r.body) for r in bad] == [(1, bodies[1])]
 
 
-def test_a_large_day_is_stored_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("alerts", [False, True])
+def test_a_large_day_is_stored_by_many_tasks(spark, tmp_path, alerts):
     settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
     before = {name: spark.conf.get(name) for name in settings}
     paths, n = refresh.LedgerPaths(str(tmp_path / "ledger")), 40_000
     items = spark.range(0, n, 1, 16).crossJoin(F.broadcast(billing(spark, [item()]).drop("cost")))
+    sent = spark.createDataFrame([], SENT_ALERTS_SCHEMA) if alerts else None
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        refresh.build_start_state(spark, items.withColumn("cost", F.rand(1)).drop("id"), paths, rescore=True)
+        refresh.build_start_state(spark, items.withColumn("cost", F.rand(1)).drop("id"), paths, rescore=True, alerts_sent=sent)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
