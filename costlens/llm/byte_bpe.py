@@ -6,13 +6,14 @@ leftmost of equal ones, until none is left. Decoding concatenates the pieces.
 
 The merges run in Arrow functions, not in Spark's higher-order functions: those
 took over 100 microseconds for each distinct word, and joining encoded words
-back to their documents would shuffle every word of the corpus.
+back to their documents would shuffle every word of the corpus. All new words of
+some texts are merged side by side, one pair of each word at a time.
 """
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,39 +22,95 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costlens.llm.word_tokens import SPLIT, Cache, WordIds, read_ranks
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one match of the split pattern."""
-    if (whole := ranks.get(piece)) is not None:
-        return [whole]
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    none = len(ranks) + 256
-    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-    while pairs and (lowest := min(pairs)) < none:
-        at = pairs.index(lowest)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        del pairs[at]
-        if at:
-            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
-        if at < len(pairs):
-            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
-    return [ranks[p] for p in parts]
+from costlens.llm.word_tokens import SPLIT, read_ranks, stretches
+
+MOST_WORDS = 400_000  # a worker keeps up to twice as many encoded words
+TEXTS_AT_ONCE = 500
+
+
+class Merges:
+    """Merges the bytes of many strings side by side."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.none = ranks, max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        pairs = np.array(sorted((a * (self.none + 1) + b, rank) for a, b, rank in halves if a is not None and b is not None) + [(2 * self.none**2, self.none)])
+        self.pairs, self.joined = pairs.T.copy()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of every two neighbours as one piece, which is then its id too."""
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], self.none)
+
+    def __call__(self, strings: list[bytes]) -> list[bytes]:
+        """The packed ids of each string."""
+        whole = [*map(self.ranks.get, strings)]
+        parted = [s for s, rank in zip(strings, whole) if rank is None]
+        sizes = np.array([*map(len, parted), 0])
+        # A wall, which joins nothing, stands before each string and after the last.
+        owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+        ids = np.insert(self.of_byte[np.frombuffer(b"".join(parted), np.uint8)], np.cumsum(sizes) - sizes, self.none)
+        pairs = np.append(self._rank(ids[:-1], ids[1:]), self.none)
+        ended = []
+        while len(ids) > 1:
+            begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(pairs, begins), np.diff(begins, append=len(ids)))
+            stay = lowest < self.none
+            at = np.flatnonzero(stay & (pairs == lowest))
+            at = at[np.diff(owner[at], prepend=-1) > 0]  # the leftmost of each string
+            stay[-1] = True
+            ended.append((owner[~stay], ids[~stay]))
+            ids[at] = pairs[at]
+            stay[at + 1] = False
+            at = np.cumsum(stay)[at] - 1
+            ids, owner, pairs = ids[stay], owner[stay], pairs[stay]
+            pairs[at], pairs[at - 1] = self._rank(ids[at], ids[at + 1]), self._rank(ids[at - 1], ids[at])
+        owner, ids = map(np.concatenate, zip((owner, ids), *ended))
+        owner, ids = owner[ids < self.none], ids[ids < self.none]
+        packed = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+        ends = (np.cumsum(np.bincount(owner, minlength=len(sizes))) * 4).tolist()
+        merged = map(packed.__getitem__, map(slice, [0, *ends], ends))
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
+
+
+class Encoder:
+    """Encodes texts and keeps the ids of their words, which no merge crosses."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merge, self.split = Merges(ranks), regex.compile(SPLIT)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _matches(self, word: str) -> list[str]:
+        if word[0] == " ":
+            return self.split.findall(word[1:])
+        return [" " + word] if word.isalpha() else self.split.findall(" " + word)
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > MOST_WORDS:
+            self.known, self.older = {}, self.known
+        new = words.difference(self.known)
+        self.known.update((w, self.older[w]) for w in new.intersection(self.older))
+        matches = {w: self._matches(w) for w in new.difference(self.known)}
+        strings = [*set(chain.from_iterable(matches.values()))]
+        ids = dict(zip(strings, self.merge([s.encode() for s in strings])))
+        self.known.update((w, b"".join(map(ids.__getitem__, found))) for w, found in matches.items())
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; none for NULL."""
+        cut = [stretches(t) if t else [""] for t in texts]
+        for words in cut:
+            words[0] = " " + words[0]  # no other word begins so: the one without a space before it
+        self._learn({*chain.from_iterable(cut)})
+        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordIds:
-    """One cache for each worker process and vocabulary."""
-    ranks, split = read_ranks(path), regex.compile(SPLIT)
-    merged = Cache(lambda piece: array("I", merge(piece.encode(), ranks)).tobytes(), 400_000)
-
-    def ids(text: str) -> bytes:
-        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
-            return merged[text]  # one match of the pattern
-        return b"".join(map(merged.__getitem__, split.findall(text)))
-
-    return WordIds(ids)
+def _encoder(path: str) -> Encoder:
+    """One for each worker process and vocabulary."""
+    return Encoder(read_ranks(path))
 
 
 @lru_cache(maxsize=2)
@@ -70,7 +127,8 @@ def encode(text: Column | str, ranks_path: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        packed = [_encoder(ranks_path)(t) for t in texts.to_pylist()]
+        encoder, slices = _encoder(ranks_path), range(0, len(texts), TEXTS_AT_ONCE)
+        packed = [*chain.from_iterable(encoder(texts.slice(low, TEXTS_AT_ONCE).to_pylist()) for low in slices)]
         ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 

@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 #: How a text is split before merging; no merge crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space between two words.
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+#: A space that lies beside other white space or at an end, where texts can't be cut.
+WIDE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
+
+
+def stretches(text: str) -> list[str]:
+    """A text cut at every single space between two words, without those spaces."""
+    return BETWEEN_WORDS.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+
 
 def tokenizer_folder(folder: str | None = None) -> str:
     """``folder``, or else what the environment variable TOKENIZER_DIR names."""

@@ -39,6 +39,21 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(spark, texts):
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_new_words_are_merged_side_by_side(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MOST_WORDS", 300)
+    ranks = read_ranks(os.path.join(tokenizer_folder(), "byte_bpe_multi_50k.tiktoken"))
+    want = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder, rng, steps = byte_bpe.Encoder(ranks), np.random.default_rng(3), []
+    rank = encoder.merge._rank
+    monkeypatch.setattr(encoder.merge, "_rank", lambda *pairs: steps.append(1) or rank(*pairs))
+    for _ in range(4):
+        texts = ["".join(rng.choice([*"aabtheing!!ß漢🙂.1 \n"], 25)) for _ in range(500)]
+        before = len(steps)
+        for text, ids in zip(texts, encoder(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == want.encode_ordinary(text)
+        assert len(steps) - before <= 2 * max(len(m.encode()) for t in texts for m in encoder.split.findall(t))
+
+
 def test_packed_ids_are_those_of_the_tokenizer_and_fill_sequences(spark, texts):
     folder = tokenizer_folder()
     want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
