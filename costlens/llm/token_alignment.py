@@ -13,27 +13,25 @@ is aligned once in a worker and looked up after that.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from costlens.llm.word_tokens import stretches
 from costlens.sources.tables import stored
 
-#: A space between two words.
-BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
-#: A space that lies beside other white space or at an end, where texts can't be cut.
-WIDE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
-MOST_WORDS = 300_000  # aligned words that a worker keeps
+MOST_WORDS = 200_000  # a worker keeps up to twice as many aligned words
 LINKS_OF_A_PART = 2_000_000
+COLUMNS = ["n_a", "n_b", "n_groups", "groups", "links"]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -72,23 +70,27 @@ class Aligner:
             self.first_bytes[i] = bytes(alphabet.get(c, 0) for c in token)
         self.second_bytes = [bytes([int(p[1:-1], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(named, self.is_byte)]
         self.first_sizes, self.second_sizes = (np.array([*map(len, x)]) for x in (self.first_bytes, self.second_bytes))
-        self.written = [f"{i}{mark}" for i in range(max(len(self.first_bytes), self.size)) for mark in ",|;"]
+        self.written = pa.array([f"{i}{mark}" for i in range(max(len(self.first_bytes), self.size)) for mark in ",|;"])
         self.apart = not any("▁" in p.lstrip("▁") for p in named)
-        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
+        self.known: dict[str, int] = {}  # the row of each word in ``aligned``
+        self.aligned = pa.RecordBatch.from_arrays([*map(pa.array, ([0], [0], [0], [""], [b""]))], COLUMNS)
 
     def words(self, text: str) -> list[str]:
         """Stretches of a text that can be tokenized one by one, without the space before each."""
-        if not self.apart:
-            return [text]
-        return BETWEEN_WORDS.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+        return stretches(text) if self.apart else [text]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Align the words not yet known. ``known`` has the number of first and second
-        tokens, of groups, the groups and the links of a word, or None if its tokens
-        don't give its bytes back."""
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
+        """Align the words not yet known. ``aligned`` has the number of first and second
+        tokens, of groups, the groups and the links of each. Row 0 stands for words whose
+        tokens don't give their bytes back."""
+        words = set(words)
+        if len(self.known) > 2 * MOST_WORDS:  # the words of these texts stay, and the latest others
+            latest = [*self.known][-MOST_WORDS:]
+            kept = {w: row for w in chain(words.intersection(self.known), latest) if (row := self.known[w])}
+            self.aligned = self.aligned.take(pa.array([0, *kept.values()]))
+            self.known = {w: i for i, w in enumerate(kept, 1)}
+        new = [*words.difference(self.known)]
+        found = [self.aligned]
         edged = [w for w in new if not w or w[0].isspace() or w[-1].isspace()] if self.apart else new
         inner = [*set(new).difference(edged)]
         lists = [inner[i : i + 64] for i in range(0, len(inner), 64)] + [[w] for w in edged]  # faster than word by word
@@ -102,11 +104,13 @@ class Aligner:
                 same = b"".join(map(self.first_bytes.__getitem__, a[0])) == b"".join(map(self.second_bytes.__getitem__, b[0])) == b" " + text.encode()
                 (whole if same else broken).append((x, a, b))
             if whole:
-                self._align(*zip(*whole))
-            self.known.update((x[0], None) for x, _, _ in broken if len(x) == 1)
+                self.known |= zip(chain.from_iterable(x for x, _, _ in whole), count(sum(map(len, found))))
+                found.append(self._align(*zip(*whole)))
+            self.known.update((x[0], 0) for x, _, _ in broken if len(x) == 1)
             lists = [[w] for x, _, _ in broken if len(x) > 1 for w in x]
+        self.aligned = pa.concat_batches(found)
 
-    def _align(self, lists: Iterable[list[str]], first: Iterable[tuple], second: Iterable[tuple]) -> None:
+    def _align(self, lists: Iterable[list[str]], first: Iterable[tuple], second: Iterable[tuple]) -> pa.RecordBatch:
         """Align lists of words as one text with a space before each word."""
         words = [*chain.from_iterable(lists)]
         text = "".join([" " + w for w in words]).encode()
@@ -131,24 +135,34 @@ class Aligner:
         cuts = np.sort(np.append(a_ends, b_ends), kind="stable")
         twice = cuts[1:] == cuts[:-1]
         cuts, common = cuts[np.append(True, ~twice)], cuts[1:][twice]
-        links = (a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]).astype(self.link_type).tobytes()
+        links = (a[np.searchsorted(a_ends, cuts)] * self.size + b[np.searchsorted(b_ends, cuts)]).astype(self.link_type)
 
         # Written by group, first tokens before second ones; what follows a token depends on the next one.
         group = np.append(np.searchsorted(common, a_ends) * 2, np.searchsorted(common, b_ends) * 2 + 1)
         order = np.argsort(group, kind="stable")
         group = group[order]
         mark = np.append(np.where(group[1:] == group[:-1], 0, 1 + group[:-1] % 2), 2)
-        written = [*map(self.written.__getitem__, (np.append(a, b)[order] * 3 + mark).tolist())]
+        written = self.written.take(pa.array(np.append(a, b)[order] * 3 + mark))
 
         # How many of each lie before every word.
-        n_a, n_b, n_groups, n_links = (np.searchsorted(x, chars[ends], side="right").tolist() for x in (a_ends, b_ends, common, cuts))
-        size = self.link_type.itemsize
-        for i, word in enumerate(words):
-            x, y = n_a[i] + n_b[i], n_a[i + 1] + n_b[i + 1]
-            self.known[word] = (
-                n_a[i + 1] - n_a[i], n_b[i + 1] - n_b[i], n_groups[i + 1] - n_groups[i],
-                "".join(written[x:y]), links[size * n_links[i] : size * n_links[i + 1]],
-            )
+        n_a, n_b, n_groups, n_links = (np.searchsorted(x, chars[ends], side="right") for x in (a_ends, b_ends, common, cuts))
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(n_a + n_b, pa.int32()), written), "")
+        places = (n_links * self.link_type.itemsize).astype(np.int32)
+        links = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(places), pa.py_buffer(links)])
+        return pa.RecordBatch.from_arrays([*(pa.array(np.diff(n)) for n in (n_a, n_b, n_groups)), groups, links], COLUMNS)
+
+    def texts(self, texts: list[list[str]]) -> list[pa.Array]:
+        """The columns of ``aligned`` for whole texts, given as their words. Links are in order."""
+        rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64)
+        sizes = np.array([*map(len, texts)])
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        broken = np.bincount(owner[rows == 0], minlength=len(texts)) > 0
+        begins = np.cumsum([0, *np.where(broken, 0, sizes)])
+        found = self.aligned.take(pa.array(rows[~broken[owner]]))
+        sums = [pa.array(np.diff(np.append(0, np.cumsum(found[c]))[begins])) for c in COLUMNS[:3]]
+        groups, links = (pc.binary_join(pa.ListArray.from_arrays(pa.array(begins, pa.int32()), found[c]), nothing) for c, nothing in (("groups", ""), ("links", b"")))
+        links = [np.sort(np.frombuffer(x, self.link_type)).tobytes() for x in links.to_pylist()]
+        return [*sums, pc.ascii_rtrim(groups, ";"), pa.array(links, pa.binary())]
 
 
 @lru_cache(maxsize=1)
@@ -179,19 +193,14 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
                 rows = batch.slice(low, 500)
                 texts = [aligner.words(t) if t else [] for t in rows["text"].to_pylist()]
                 aligner.learn(chain.from_iterable(texts))
-                found = []
-                for words in texts:
-                    aligned = [*map(aligner.known.__getitem__, words)]
-                    if not words or None in aligned:
-                        found.append((0, 0, 0, "", b"", part))
-                        continue
-                    a, b, groups, written, links = zip(*aligned)
-                    links = np.sort(np.frombuffer(b"".join(links), aligner.link_type))
-                    held += len(links)
-                    found.append((sum(a), sum(b), sum(groups), "".join(written)[:-1], links.tobytes(), part))
+                *columns, links = aligner.texts(texts)
+                parts = []
+                for size in pc.binary_length(links).to_pylist():
+                    parts.append(part)
+                    held += size // aligner.link_type.itemsize
                     if held > LINKS_OF_A_PART:
                         held, part = 0, part + 1
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, zip(*found))], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links", "part"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns, links, pa.array(parts)], ["doc_id", *COLUMNS, "part"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(

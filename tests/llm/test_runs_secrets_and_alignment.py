@@ -140,6 +140,20 @@ def test_alignment_equals_whole_texts_met_byte_by_byte(spark, vocabularies, monk
         assert (r.n_best, r.count_sum) == (sum(documents[x] == highest[x[0]] for x in links), sum(documents[x] for x in links))
 
 
+def test_frequent_words_are_aligned_once(vocabularies, monkeypatch):
+    monkeypatch.setattr(token_alignment, "MOST_WORDS", 20)
+    aligner, aligned = token_alignment.Aligner(*vocabularies), Counter()
+    align = aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda lists, *found: aligned.update(w for words in lists for w in words) or align(lists, *found))
+    for i in range(30):
+        words = ["often", "a▁sign", *(f"rare{i}x{j}" for j in range(10))]
+        aligner.learn(words)
+        n_a, *_, groups, links = (c.to_pylist() for c in aligner.texts([["often", words[-1]], words[:2]]))
+        one = _aligned(f"often {words[-1]}", aligner.first, aligner.second, aligner)
+        assert (n_a, groups) == ([len(one[0]), 0], [one[2], ""]) and len(links[0]) == len(one[3]) * aligner.link_type.itemsize
+    assert aligned["often"] == 1 and len(aligner.known) <= 60
+
+
 def test_empty_tables_give_empty_results(spark, vocabularies):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert none.select(periodic_runs.find_runs("text"), secret_scan.find_secrets("text")).count() == 0
