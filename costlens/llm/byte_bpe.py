@@ -6,8 +6,9 @@ leftmost of equal ones, until none is left. Decoding concatenates the pieces.
 
 The merges run in Arrow functions, not in Spark's higher-order functions: those
 took over 100 microseconds for each distinct word, and joining encoded words
-back to their documents would shuffle every word of the corpus. All new words of
-some texts are merged side by side, one pair of each word at a time.
+back to their documents would shuffle every word of the corpus. Some texts at a time
+are split into words together, and their new words are merged side by side, one pair
+of each word at a time.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costlens.llm.word_tokens import SPLIT, read_ranks, stretches
+from costlens.llm.word_tokens import Splitter, read_ranks
 
 MOST_WORDS = 400_000  # a worker keeps up to twice as many encoded words
 TEXTS_AT_ONCE = 500
@@ -33,16 +33,17 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.none = ranks, max(ranks.values()) + 1
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
         pairs = np.array(sorted((a * (self.none + 1) + b, rank) for a, b, rank in halves if a is not None and b is not None) + [(2 * self.none**2, self.none)])
-        self.pairs, self.joined = pairs.T.copy()
+        self.pairs, self.joined = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
+        self.of_bytes = self._rank(np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of every two neighbours as one piece, which is then its id too."""
-        pair = left * (self.none + 1) + right
+        pair = left.astype(np.int64) * (self.none + 1) + right
         at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.joined[at], self.none)
+        return np.where(self.pairs[at] == pair, self.joined[at], np.int32(self.none))
 
     def __call__(self, strings: list[bytes]) -> list[bytes]:
         """The packed ids of each string."""
@@ -50,9 +51,11 @@ class Merges:
         parted = [s for s, rank in zip(strings, whole) if rank is None]
         sizes = np.array([*map(len, parted), 0])
         # A wall, which joins nothing, stands before each string and after the last.
-        owner = np.repeat(np.arange(len(sizes)), sizes + 1)
-        ids = np.insert(self.of_byte[np.frombuffer(b"".join(parted), np.uint8)], np.cumsum(sizes) - sizes, self.none)
-        pairs = np.append(self._rank(ids[:-1], ids[1:]), self.none)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+        walls = np.cumsum(sizes + 1) - sizes - 1
+        data = np.frombuffer(b"\0".join([b"", *parted, b""]), np.uint8)
+        ids, pairs = self.of_byte[data], np.append(self.of_bytes[data[:-1] * np.uint16(256) + data[1:]], np.int32(self.none))
+        ids[walls] = pairs[walls] = pairs[walls[1:] - 1] = self.none
         ended = []
         while len(ids) > 1:
             begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
@@ -76,35 +79,40 @@ class Merges:
 
 
 class Encoder:
-    """Encodes texts and keeps the ids of their words, which no merge crosses."""
+    """Encodes texts and keeps the ids of their words, the matches of the split pattern."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.merge, self.split = Merges(ranks), regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.merge, self.split = Merges(ranks), Splitter()
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def _matches(self, word: str) -> list[str]:
-        if word[0] == " ":
-            return self.split.findall(word[1:])
-        return [" " + word] if word.isalpha() else self.split.findall(" " + word)
-
-    def _learn(self, words: set[str]) -> None:
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of distinct words."""
         if len(self.known) > MOST_WORDS:
             self.known, self.older = {}, self.known
-        new = words.difference(self.known)
-        self.known.update((w, self.older[w]) for w in new.intersection(self.older))
-        matches = {w: self._matches(w) for w in new.difference(self.known)}
-        strings = [*set(chain.from_iterable(matches.values()))]
-        ids = dict(zip(strings, self.merge([s.encode() for s in strings])))
-        self.known.update((w, b"".join(map(ids.__getitem__, found))) for w, found in matches.items())
+        found = [*map(self.known.get, words)]
+        for source in (lambda new: map(self.older.get, new), self.merge):
+            places = [i for i, ids in enumerate(found) if ids is None]
+            new = [words[i] for i in places]
+            for i, word, ids in zip(places, new, source(new)):
+                if ids is not None:
+                    found[i] = self.known[word] = ids
+        return found
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; none for NULL."""
-        cut = [stretches(t) if t else [""] for t in texts]
-        for words in cut:
-            words[0] = " " + words[0]  # no other word begins so: the one without a space before it
-        self._learn({*chain.from_iterable(cut)})
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        texts = [t or "" for t in texts]
+        joined, firsts = "".join(texts), np.cumsum([0, *map(len, texts)])
+        begins, data = self.split.begins(joined, firsts), joined.encode()
+        places = np.frombuffer(data, np.uint8) & 0xC0 != 0x80  # the bytes where characters begin
+        places[places] = begins
+        places = np.append(np.flatnonzero(places), len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.binary())
+        _, ends, packed = ids.take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int32)[np.searchsorted(np.flatnonzero(begins), firsts)].tolist()
+        packed = memoryview(packed)
+        return [bytes(packed[i:j]) for i, j in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)

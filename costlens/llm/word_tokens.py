@@ -11,6 +11,9 @@ import os
 import re
 from collections.abc import Callable
 
+import numpy as np
+import regex
+
 #: How a text is split before merging; no merge crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between two words.
@@ -24,6 +27,49 @@ def stretches(text: str) -> list[str]:
     return BETWEEN_WORDS.split(text) if WIDE_SPACE.search(text) else text.split(" ")
 
 
+class Splitter:
+    """Splits many texts as ``SPLIT`` does, by the kinds of neighbouring characters."""
+
+    SPACE, LETTER, NUMBER, OTHER = range(4)
+
+    def __init__(self):
+        every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        self.kinds = np.full(len(every), self.OTHER, np.uint8)
+        for kind, pattern in ((self.SPACE, r"\s+"), (self.LETTER, r"\p{L}+"), (self.NUMBER, r"\p{N}+")):
+            for run in regex.finditer(pattern, every):
+                self.kinds[run.start() : run.end()] = kind
+
+    def begins(self, text: str, firsts: np.ndarray) -> np.ndarray:
+        """Whether a match begins at each character of joined texts; ``firsts`` has the
+        place of each text's first character."""
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds = self.kinds[chars]
+        first = np.zeros(len(chars) + 3, bool)
+        first[firsts] = first[len(chars) :] = True
+        begins = first.copy()
+        begins[1 : len(chars)] |= kinds[1:] != kinds[:-1]
+        # The last white space before other characters is apart from the white space before it,
+        # and if it is a plain space, these characters belong to it.
+        last = np.flatnonzero((kinds[:-1] == self.SPACE) & (kinds[1:] != self.SPACE) & ~first[1 : len(chars)])
+        begins[last] = True
+        begins[last[chars[last] == ord(" ")] + 1] = False
+        # 's, 't, 'm, 'd, 're, 've and 'll, where a match begins with them.
+        marks = np.flatnonzero((chars == ord("'")) & begins[: len(chars)])
+        for end in ("s", "t", "m", "d", "re", "ve", "ll"):
+            at = marks
+            for i, c in enumerate(end, 1):
+                at = at[~first[at + i]]
+                at = at[chars[at + i] == ord(c)]
+            begins[at + 1] = False
+            begins[at + len(end) + 1] = True
+        return begins[: len(chars)]
+
+    def findall(self, text: str) -> list[str]:
+        """The matches of one text."""
+        at = [*np.flatnonzero(self.begins(text, np.array([0]))).tolist(), len(text)]
+        return [text[i:j] for i, j in zip(at, at[1:])]
+
+
 def tokenizer_folder(folder: str | None = None) -> str:
     """``folder``, or else what the environment variable TOKENIZER_DIR names."""
     return folder or os.environ["TOKENIZER_DIR"]

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from costlens.llm import byte_bpe, curve_packing, language_id, quality_divergence, winnowing
 from costlens.llm.chat_windows import digest_windows, escape, format_conversations, token_counter, unescape
-from costlens.llm.word_tokens import SPLIT, read_ranks, tokenizer_folder
+from costlens.llm.word_tokens import SPLIT, Splitter, read_ranks, tokenizer_folder
 
 TEXTS = [
     None, "", " ", "a", "the end", "  two  spaces \n and\n\nlines \t", "l'été naïve 漢字 🙂 don't", "x" * 3000,
@@ -54,6 +55,26 @@ def test_new_words_are_merged_side_by_side(monkeypatch):
         assert len(steps) - before <= 2 * max(len(m.encode()) for t in texts for m in encoder.split.findall(t))
 
 
+def test_known_words_are_not_merged_again_beside_other_marks(monkeypatch):
+    encoder, merged = byte_bpe.Encoder(read_ranks(os.path.join(tokenizer_folder(), "byte_bpe_multi_50k.tiktoken"))), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda strings: merged.extend(strings) or merge(strings))
+    encoder(["a qwzx plorb"])
+    assert b" plorb" in merged
+    merged.clear()
+    encoder(["a qwzx, plorb.\n", None, "a plorb!? qwzx's"])
+    assert sorted(merged) == [b"\n", b"!?", b"'s", b",", b"."]
+
+
+def test_texts_are_split_together_as_by_the_pattern():
+    rng, splitter = np.random.default_rng(4), Splitter()
+    texts = ["".join(rng.choice([*"''stmdrevlLS  \t\n\u3000\x85\xa0ß漢🙂1²!."], n)) for n in rng.integers(0, 15, 5000)]
+    assert all(splitter.findall(t) == regex.findall(SPLIT, t) for t in texts)
+    firsts = np.cumsum([0, *map(len, texts)])
+    begins = splitter.begins("".join(texts), firsts)
+    assert [begins[i:j].sum() for i, j in zip(firsts, firsts[1:])] == [len(regex.findall(SPLIT, t)) for t in texts]
+
+
 def test_packed_ids_are_those_of_the_tokenizer_and_fill_sequences(spark, texts):
     folder = tokenizer_folder()
     want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
